@@ -8,8 +8,7 @@ that navigates the binary form inside the JVM (no Python UDF, no re-parsing of t
   (``parse_json`` raises), and so does JSON that is neither an array nor an object.
 * :func:`leaf_array` flattens one record into an array of its scalar leaves, each with
   its flat path (object keys and zero-based array indexes joined by ``_``), a JSON path
-  that reaches it again with ``variant_get``, and the leaf value. It works level by level
-  on the open containers only, so a flat record costs one pass whatever the depth limit.
+  that reaches it again with ``variant_get``, and the leaf value.
 * :func:`leaf_kind` and friends type a leaf.
 """
 
@@ -86,25 +85,9 @@ def _node(path: Column, jpath: Column, node: Column) -> Column:
     return F.struct(path.alias("path"), jpath.alias("jpath"), node.alias("node"))
 
 
-def _decoded(open_nodes: Column) -> Column:
-    """Each open node with its object fields (``m``) or array elements (``a``) decoded."""
-    return F.transform(
-        open_nodes,
-        lambda x: F.struct(
-            x["path"].alias("path"),
-            x["jpath"].alias("jpath"),
-            x["node"].alias("node"),
-            F.try_variant_get(x["node"], "$", _MAP).alias("m"),
-            F.try_variant_get(x["node"], "$", _ARRAY).alias("a"),
-        ),
-    )
-
-
-def _scalars(decoded: Column) -> Column:
-    return F.transform(
-        F.filter(decoded, lambda y: y["m"].isNull() & y["a"].isNull()),
-        lambda y: _node(y["path"], y["jpath"], y["node"]),
-    )
+def _open_node(path: Column, jpath: Column, node: Column) -> Column:
+    # ``c`` marks containers once, so that later levels pass scalars through undecoded.
+    return F.struct(path.alias("path"), jpath.alias("jpath"), node.alias("node"), is_container(node).alias("c"))
 
 
 def _renamed(key: Column, renames: dict[str, str]) -> Column:
@@ -114,69 +97,78 @@ def _renamed(key: Column, renames: dict[str, str]) -> Column:
     return out
 
 
-def _children(decoded: Column, top_renames: dict[str, str] | None = None) -> Column:
-    def segment(parent: Column, key: Column) -> Column:
+def _open_one(x: Column, top_renames: dict[str, str] | None) -> Column:
+    """The children of a container node, or the node itself when it is a scalar."""
+    m = F.try_variant_get(x["node"], "$", _MAP)
+    a = F.try_variant_get(x["node"], "$", _ARRAY)
+
+    def segment(key: Column) -> Column:
         # Renames apply to the keys of the record itself, never to nested keys.
         if not top_renames:
             return key
-        return F.when(parent.isNull(), _renamed(key, top_renames)).otherwise(key)
-
-    def expand(y: Column) -> Column:
-        from_object = F.transform(
-            F.map_entries(y["m"]),
-            lambda e: _node(
-                _join_path(y["path"], segment(y["path"], e["key"])), _key_jpath(y["jpath"], e["key"]), e["value"]
-            ),
-        )
-        from_array = F.transform(
-            y["a"],
-            lambda el, i: _node(
-                _join_path(y["path"], i.cast("string")),
-                F.concat(y["jpath"], F.lit("["), i.cast("string"), F.lit("]")),
-                el,
-            ),
-        )
-        return F.when(y["m"].isNotNull(), from_object).otherwise(from_array)
+        return F.when(x["path"].isNull(), _renamed(key, top_renames)).otherwise(key)
 
-    return F.flatten(F.transform(F.filter(decoded, lambda y: y["m"].isNotNull() | y["a"].isNotNull()), expand))
+    from_object = F.transform(
+        F.map_entries(m),
+        lambda e: _open_node(_join_path(x["path"], segment(e["key"])), _key_jpath(x["jpath"], e["key"]), e["value"]),
+    )
+    from_array = F.transform(
+        a,
+        lambda el, i: _open_node(
+            _join_path(x["path"], i.cast("string")),
+            F.concat(x["jpath"], F.lit("["), i.cast("string"), F.lit("]")),
+            el,
+        ),
+    )
+    return F.when(~x["c"], F.array(x)).when(m.isNotNull(), from_object).otherwise(from_array)
 
 
-def with_leaf_array(
-    df, record: str, out: str, max_depth: int = DEFAULT_MAX_DEPTH, top_renames: dict[str, str] | None = None
-):
-    """``df`` plus column ``out``: the scalar leaves of the VARIANT column ``record`` as
-    ``array<struct<path, jpath, node>>``.
-
-    Each level is its own projection: it decodes the still-open containers once and
-    splits their children into finished scalars and containers for the next level.
-    Empty objects and arrays vanish, JSON null is a leaf, a scalar record is one leaf with
-    path ''. Nesting deeper than ``max_depth`` fails the job, and so do two leaves of one
-    record with the same flat path. ``top_renames`` renames keys of the record's top
-    level in the flat path (the JSON path keeps the key as written).
+def leaf_nodes(record: Column, max_depth: int = DEFAULT_MAX_DEPTH, top_renames: dict[str, str] | None = None) -> Column:
+    """Nodes of a VARIANT record after opening ``max_depth + 1`` levels of containers, as
+    ``array<struct<path, jpath, node>>``: scalars, plus containers nested deeper.
+
+    Each level replaces every container by its children and keeps scalars as they are;
+    every level reads the previous one once, so the expression grows linearly with
+    ``max_depth``. ``top_renames`` renames keys of the record's top level in the flat
+    path (the JSON path keeps the key as written).
     """
-    open_col, dec_col = f"_{out}_open", f"_{out}_dec"
-    root = F.array(_node(F.lit(None).cast("string"), F.lit("$"), F.col(record)))
-    df = df.withColumn(open_col, F.when(F.col(record).isNotNull(), root).otherwise(F.array().cast(
-        "array<struct<path:string,jpath:string,node:variant>>")))
-    done = []
-    for level in range(max_depth + 1):
-        df = df.withColumn(dec_col, _decoded(F.col(open_col)))
-        done_col = f"_{out}_l{level}"
-        df = df.withColumns({done_col: _scalars(F.col(dec_col)), open_col: _children(F.col(dec_col), top_renames)}).drop(dec_col)
-        done.append(done_col)
-    leaves = F.concat(*[F.col(c) for c in done])
-    paths = F.transform(leaves, lambda x: F.coalesce(x["path"], F.lit("")))
-    checked = (
-        F.when(F.size(F.col(open_col)) > 0, F.raise_error(F.lit(f"record nests deeper than {max_depth} levels")))
+    nodes = F.when(record.isNotNull(), F.array(_open_node(F.lit(None).cast("string"), F.lit("$"), record)))
+    for _ in range(max_depth + 1):
+        nodes = F.flatten(F.transform(nodes, lambda x: _open_one(x, top_renames)))
+    return nodes
+
+
+def checked_leaves(nodes: Column, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
+    """The leaves of :func:`leaf_nodes` with the record's own path as ''. A remaining
+    container (nesting deeper than ``max_depth``) or two leaves with the same flat path
+    fail the job."""
+    paths = F.transform(nodes, lambda x: F.coalesce(x["path"], F.lit("")))
+    return (
+        F.when(F.exists(nodes, lambda x: x["c"]),
+               F.raise_error(F.lit(f"record nests deeper than {max_depth} levels")))
         .when(
             F.size(F.array_distinct(paths)) < F.size(paths),
             F.raise_error(F.lit("two leaves of one record flatten to the same path")),
         )
-        .otherwise(
-            F.transform(leaves, lambda x: _node(F.coalesce(x["path"], F.lit("")), x["jpath"], x["node"]))
-        )
+        .otherwise(F.transform(nodes, lambda x: _node(F.coalesce(x["path"], F.lit("")), x["jpath"], x["node"])))
     )
-    return df.withColumn(out, checked).drop(open_col, *done)
+
+
+def with_leaf_array(
+    df, record: str, out: str, max_depth: int = DEFAULT_MAX_DEPTH, top_renames: dict[str, str] | None = None
+):
+    """``df`` plus column ``out``: the scalar leaves of the VARIANT column ``record`` as
+    ``array<struct<path, jpath, node>>``. Empty objects and arrays vanish, JSON null is a
+    leaf, a scalar record is one leaf with path ''.
+
+    The opened nodes come out of a one-element generator so that they are computed once
+    per record: the optimizer would otherwise inline them into every place the check
+    below reads them.
+    """
+    tmp = f"_{out}_nodes"
+    keep = [c for c in df.columns]
+    df = df.select(*keep, F.explode(F.array(leaf_nodes(F.col(record), max_depth, top_renames))).alias(tmp))
+    return df.withColumn(out, checked_leaves(F.col(tmp), max_depth)).drop(tmp)
 
 
 # ----------------------------------------------------------------------------------------
