@@ -169,3 +169,34 @@ def fit_to_schema(flat: DataFrame, target: Sequence[tuple[str, str]]) -> DataFra
     return flat.select(
         *[(F.col(n).cast(t) if n in have else F.lit(None).cast(t)).alias(n) for n, t in target]
     )
+
+
+def fitted_value(node: Column, type_name: str) -> Column:
+    """A scalar leaf cast to a stored column's type: numbers into integer columns rounded
+    to the nearest integer, other values cast as they are; NULL for JSON null or a
+    container. A value the type cannot hold fails the job."""
+    if type_name in ("bigint", "int", "smallint", "tinyint"):
+        integral = is_integral(leaf_type(node))
+        rounded = F.round(F.variant_get(node, "$", "double"), 0).cast(type_name)
+        value = F.when(integral, F.variant_get(node, "$", type_name)).otherwise(rounded)
+    else:
+        value = F.variant_get(node, "$", type_name)
+    return F.when(~is_container(node) & ~F.is_variant_null(node), value)
+
+
+def fit_records(
+    records: DataFrame,
+    target: Sequence[tuple[str, str]],
+    record: str = "record",
+    keep: Sequence[str] = (),
+    top_renames: dict[str, str] | None = None,
+) -> DataFrame:
+    """Each record fitted to ``target`` (name, type) columns: a column takes the leaf whose
+    flat path equals its name; leaves without a column are dropped, columns without a
+    leaf are NULL."""
+    with_leaves = with_leaf_array(records.select(*keep, record), record, "_leaves", top_renames=top_renames)
+    by_path = F.map_from_entries(F.transform(F.col("_leaves"), lambda x: F.struct(x["path"], x["node"])))
+    staged = with_leaves.select(*keep, by_path.alias("_by_path"))
+    return staged.select(
+        *keep, *[fitted_value(F.element_at(F.col("_by_path"), F.lit(n)), t).alias(n) for n, t in target]
+    )
