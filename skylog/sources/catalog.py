@@ -12,6 +12,7 @@ can write to (HDFS, object stores, local disk in tests).
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +20,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job state: the session's
-    checkpoint directory (``spark.checkpoint.dir``). Fails when none is set."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
+    checkpoint directory (``spark.checkpoint.dir``).
+
+    A local-mode session without one gets a new temporary folder (every task runs on
+    this machine then); a cluster session without one fails, since a machine-local
+    folder would not be reachable from the executors.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder every executor can reach")
-    return folder
+    folder = tempfile.mkdtemp(prefix="skylog-")
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def new_run_folder(spark: SparkSession, prefix: str = "skylog-run") -> str:
