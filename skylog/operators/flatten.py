@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from skylog.functions.json_leaves import (
@@ -200,3 +201,37 @@ def fit_records(
     return staged.select(
         *keep, *[fitted_value(F.element_at(F.col("_by_path"), F.lit(n)), t).alias(n) for n, t in target]
     )
+
+
+def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
+    """One column per leaf of nested struct columns: ``a.b.c`` becomes ``a_b_c``; arrays,
+    maps and scalars stay as they are. The schema walk happens on the driver (it reads
+    metadata only); the rows are one ``select`` of field accesses. Two leaves flattening
+    to the same name raise ``ValueError``."""
+    out: list[Column] = []
+    seen: dict[str, str] = {}
+
+    def walk(col: Column, dtype, name: str, shown: str) -> None:
+        if isinstance(dtype, StructType):
+            for f in dtype.fields:
+                walk(col.getField(f.name), f.dataType, f"{name}{sep}{f.name}", f"{shown}.{f.name}")
+            return
+        if name in seen:
+            raise ValueError(f"{seen[name]} and {shown} both flatten to {name}")
+        seen[name] = shown
+        out.append(col.alias(name))
+
+    for f in df.schema.fields:
+        if isinstance(f.dataType, StructType):
+            for sub in f.dataType.fields:
+                walk(F.col(f.name).getField(sub.name), sub.dataType, f"{f.name}{sep}{sub.name}", f"{f.name}.{sub.name}")
+        else:
+            walk(F.col(f.name), f.dataType, f.name, f.name)
+    return df.select(*out)
+
+
+
+def typed_records(records: DataFrame, schema: str, record: str = "record", keep: Sequence[str] = ()) -> DataFrame:
+    """Records cast to the struct type ``schema`` (DDL): keys the type lacks are
+    ignored, fields the record lacks are NULL, and a value of another type fails the job."""
+    return records.select(*keep, F.variant_get(F.col(record), "$", schema).alias(record))

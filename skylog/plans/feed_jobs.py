@@ -131,3 +131,8 @@ def bootstrap_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 def scheduled_history_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """History-mode run on a new catalog: bootstrap, then the yearly success rate."""
     return history_run(_new_catalog(spark), _docs(spark, base_dir), la.success_rate_by_year)
+
+
+def flatten_structs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launch records as typed structs widened to one column per nested leaf."""
+    return feeds.launch_structs(_docs(spark, base_dir))

@@ -170,3 +170,36 @@ def test_case_colliding_paths_fail(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, feed string, url string, fetched_at timestamp, http_status int, body string")
     with pytest.raises(Exception):
         feeds.infer_feed_schema(docs).collect()
+
+
+def test_flatten_structs_made_up_rows(spark):
+    from skylog.operators.flatten import flatten_structs
+
+    # Made-up nested rows.
+    df = spark.createDataFrame(
+        [(1, ((2, "x"), [1, 2]), None), (3, None, "z")],
+        "k int, a struct<b:struct<c:int,d:string>,e:array<int>>, f string",
+    )
+    out = flatten_structs(df)
+    assert out.columns == ["k", "a_b_c", "a_b_d", "a_e", "f"]
+    assert [tuple(r) for r in out.collect()] == [(1, 2, "x", [1, 2], None), (3, None, None, None, "z")]
+    clash = spark.createDataFrame([(1, (2,))], "a_b int, a struct<b:int>")
+    with pytest.raises(ValueError):
+        flatten_structs(clash)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_launch_structs(spark, folder):
+    want = []
+    for d, i, r in _launch_records(folder):
+        links = r.get("links") or {}
+        patch = links.get("patch") or {}
+        fair = r.get("fairings") or {}
+        want.append((d["doc_id"], i, ref.record_id(r), patch.get("small"), fair.get("reused"), r.get("payloads")))
+    got = feeds.launch_structs(_docs(spark, folder)).select(
+        "doc_id", "pos", "id", "links_patch_small", "fairings_reused", "payloads"
+    )
+    assert_same_rows(
+        [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in got.collect()],
+        [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in want],
+    )
