@@ -123,34 +123,17 @@ def _open_one(x: Column, top_renames: dict[str, str] | None) -> Column:
     return F.when(~x["c"], F.array(x)).when(m.isNotNull(), from_object).otherwise(from_array)
 
 
-def leaf_nodes(record: Column, max_depth: int = DEFAULT_MAX_DEPTH, top_renames: dict[str, str] | None = None) -> Column:
-    """Nodes of a VARIANT record after opening ``max_depth + 1`` levels of containers, as
-    ``array<struct<path, jpath, node>>``: scalars, plus containers nested deeper.
-
-    Each level replaces every container by its children and keeps scalars as they are;
-    every level reads the previous one once, so the expression grows linearly with
-    ``max_depth``. ``top_renames`` renames keys of the record's top level in the flat
-    path (the JSON path keeps the key as written).
-    """
-    nodes = F.when(record.isNotNull(), F.array(_open_node(F.lit(None).cast("string"), F.lit("$"), record)))
-    for _ in range(max_depth + 1):
-        nodes = F.flatten(F.transform(nodes, lambda x: _open_one(x, top_renames)))
-    return nodes
-
-
-def checked_leaves(nodes: Column, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
-    """The leaves of :func:`leaf_nodes` with the record's own path as ''. A remaining
-    container (nesting deeper than ``max_depth``) or two leaves with the same flat path
-    fail the job."""
-    paths = F.transform(nodes, lambda x: F.coalesce(x["path"], F.lit("")))
+def checked_leaves(leaves: Column, remaining: Column, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
+    """``leaves`` with the record's own path as ''. Containers still ``remaining``
+    (nesting deeper than ``max_depth``) or two leaves with the same flat path fail the job."""
+    paths = F.transform(leaves, lambda x: F.coalesce(x["path"], F.lit("")))
     return (
-        F.when(F.exists(nodes, lambda x: x["c"]),
-               F.raise_error(F.lit(f"record nests deeper than {max_depth} levels")))
+        F.when(F.size(remaining) > 0, F.raise_error(F.lit(f"record nests deeper than {max_depth} levels")))
         .when(
             F.size(F.array_distinct(paths)) < F.size(paths),
             F.raise_error(F.lit("two leaves of one record flatten to the same path")),
         )
-        .otherwise(F.transform(nodes, lambda x: _node(F.coalesce(x["path"], F.lit("")), x["jpath"], x["node"])))
+        .otherwise(F.transform(leaves, lambda x: _node(F.coalesce(x["path"], F.lit("")), x["jpath"], x["node"])))
     )
 
 
@@ -159,16 +142,35 @@ def with_leaf_array(
 ):
     """``df`` plus column ``out``: the scalar leaves of the VARIANT column ``record`` as
     ``array<struct<path, jpath, node>>``. Empty objects and arrays vanish, JSON null is a
-    leaf, a scalar record is one leaf with path ''.
-
-    The opened nodes come out of a one-element generator so that they are computed once
-    per record: the optimizer would otherwise inline them into every place the check
-    below reads them.
+    leaf, a scalar record is one leaf with path ''. ``top_renames`` renames keys of the
+    record's top level in the flat path (the JSON path keeps the key as written).
+
+    Level by level, the still-open containers are replaced by their children; the
+    scalars found at a level are set aside and never touched again, so a level with
+    nothing left to open costs next to nothing. Each level's children come out of a
+    one-element generator, which keeps the optimizer from inlining (and so repeating)
+    the previous levels where the children are read twice.
     """
-    tmp = f"_{out}_nodes"
-    keep = [c for c in df.columns]
-    df = df.select(*keep, F.explode(F.array(leaf_nodes(F.col(record), max_depth, top_renames))).alias(tmp))
-    return df.withColumn(out, checked_leaves(F.col(tmp), max_depth)).drop(tmp)
+    keep = list(df.columns)
+    open_col = f"_{out}_open"
+    kids_col = f"_{out}_kids"
+    root = F.array(_open_node(F.lit(None).cast("string"), F.lit("$"), F.col(record)))
+    empty = F.array().cast("array<struct<path:string,jpath:string,node:variant,c:boolean>>")
+    cur = df.select(*keep, F.when(F.col(record).isNotNull(), root).otherwise(empty).alias(open_col))
+    done: list[str] = []
+    for level in range(max_depth + 1):
+        kids = F.flatten(F.transform(F.col(open_col), lambda x: _open_one(x, top_renames)))
+        cur = cur.select(*keep, *done, F.explode(F.array(kids)).alias(kids_col))
+        done_col = f"_{out}_l{level}"
+        cur = cur.select(
+            *keep,
+            *done,
+            F.filter(F.col(kids_col), lambda x: ~x["c"]).alias(done_col),
+            F.filter(F.col(kids_col), lambda x: x["c"]).alias(open_col),
+        )
+        done.append(done_col)
+    leaves = F.concat(*[F.col(c) for c in done])
+    return cur.select(*keep, checked_leaves(leaves, F.col(open_col), max_depth).alias(out))
 
 
 # ----------------------------------------------------------------------------------------
