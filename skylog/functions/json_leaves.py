@@ -123,6 +123,30 @@ def _open_one(x: Column, top_renames: dict[str, str] | None) -> Column:
     return F.when(~x["c"], F.array(x)).when(m.isNotNull(), from_object).otherwise(from_array)
 
 
+def type_nesting(type_text: str) -> int:
+    """Container nesting of a ``schema_of_variant`` type text: 0 for a scalar, 1 for an
+    object or array of scalars, and so on. Backtick-quoted field names are skipped."""
+    depth = deepest = 0
+    quoted = False
+    for ch in type_text:
+        if ch == "`":
+            quoted = not quoted
+        elif not quoted and ch == "<":
+            depth += 1
+            deepest = max(deepest, depth)
+        elif not quoted and ch == ">":
+            depth -= 1
+    return deepest
+
+
+def observed_depth(records, record: str) -> int:
+    """Deepest container nesting among the VARIANT values of column ``record``, from one
+    aggregation (``schema_of_variant_agg`` merges per task before its shuffle, so only a
+    type text per task moves)."""
+    text = records.agg(F.schema_of_variant_agg(F.col(record))).first()[0]
+    return type_nesting(text or "")
+
+
 def checked_leaves(leaves: Column, remaining: Column, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
     """``leaves`` with the record's own path as ''. Containers still ``remaining``
     (nesting deeper than ``max_depth``) or two leaves with the same flat path fail the job."""

@@ -30,6 +30,7 @@ from skylog.functions.json_leaves import (
     is_integral,
     kind_of,
     leaf_type,
+    observed_depth,
     with_leaf_array,
 )
 
@@ -50,11 +51,23 @@ def record_leaves(
 ) -> DataFrame:
     """One row per scalar leaf: the ``keep`` columns, ``path``, ``jpath`` (a JSON path
     that reaches the leaf) and ``node`` (the leaf as VARIANT)."""
-    with_leaves = with_leaf_array(records.select(*keep, record), record, "_leaves", max_depth, top_renames)
+    with_leaves = with_leaf_array(
+        records.select(*keep, record), record, "_leaves", levels_needed(records, record, max_depth), top_renames
+    )
     exploded = with_leaves.select(*keep, F.explode("_leaves").alias("_l"))
     return exploded.select(*keep, F.col("_l.path").alias("path"), F.col("_l.jpath").alias("jpath"), F.col("_l.node").alias("node"))
 
 
+def levels_needed(records: DataFrame, record: str, max_depth: int = DEFAULT_MAX_DEPTH) -> int:
+    """How many nested levels below a record the flattening must open: the deepest
+    nesting actually present (one cheap aggregation) for a batch, ``max_depth`` for a
+    stream. Each level costs a pass over every record's open nodes, so opening only the
+    levels present keeps flat data cheap. Deeper data than ``max_depth`` fails the job."""
+    if records.isStreaming:
+        return max_depth
+    return min(max_depth, max(observed_depth(records, record) - 1, 0))
+
+
 def typed_values(node: Column) -> list[Column]:
     """``kind``, ``value_string``, ``value_number`` (double) and ``value_boolean`` of a
     scalar leaf; each value is NULL unless the leaf has its kind."""
@@ -195,7 +208,9 @@ def fit_records(
     """Each record fitted to ``target`` (name, type) columns: a column takes the leaf whose
     flat path equals its name; leaves without a column are dropped, columns without a
     leaf are NULL."""
-    with_leaves = with_leaf_array(records.select(*keep, record), record, "_leaves", top_renames=top_renames)
+    with_leaves = with_leaf_array(
+        records.select(*keep, record), record, "_leaves", levels_needed(records, record), top_renames
+    )
     by_path = F.map_from_entries(F.transform(F.col("_leaves"), lambda x: F.struct(x["path"], x["node"])))
     staged = with_leaves.select(*keep, by_path.alias("_by_path"))
     return staged.select(

@@ -203,3 +203,26 @@ def test_launch_structs(spark, folder):
         [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in got.collect()],
         [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in want],
     )
+
+
+def test_type_nesting():
+    from skylog.functions.json_leaves import type_nesting
+
+    assert type_nesting("BIGINT") == 0
+    assert type_nesting("OBJECT<a: BIGINT>") == 1
+    assert type_nesting("OBJECT<a: ARRAY<OBJECT<b: STRING>>, c: BOOLEAN>") == 3
+    assert type_nesting("OBJECT<`x<y`: BIGINT>") == 1
+
+
+def test_deep_records_open_every_level(spark):
+    from skylog.operators.flatten import record_leaves
+
+    # Made-up records nested ten levels deep, with a scalar record and an empty object.
+    deep = '{"a": ' * 10 + "1" + "}" * 10
+    rows = [(1, "x", "u", None, 200, f'[{deep}, 7, {{}}, [[["z"]]]]')]
+    docs = spark.createDataFrame(rows, "doc_id bigint, feed string, url string, fetched_at timestamp, http_status int, body string")
+    recs = feeds.response_records(docs)
+    got = sorted((r["pos"], r["path"]) for r in record_leaves(recs, keep=["pos"]).collect())
+    assert got == [(0, "_".join(["a"] * 10)), (1, ""), (3, "0_0_0")]
+    with pytest.raises(Exception):
+        record_leaves(recs, keep=["pos"], max_depth=5).collect()
