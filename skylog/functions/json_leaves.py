@@ -139,12 +139,15 @@ def type_nesting(type_text: str) -> int:
     return deepest
 
 
-def observed_depth(records, record: str) -> int:
+def observed_depth(records, record: str) -> int | None:
     """Deepest container nesting among the VARIANT values of column ``record``, from one
     aggregation (``schema_of_variant_agg`` merges per task before its shuffle, so only a
-    type text per task moves)."""
-    text = records.agg(F.schema_of_variant_agg(F.col(record))).first()[0]
-    return type_nesting(text or "")
+    type text per task moves). None when values of different kinds meet at one place:
+    the merged type is VARIANT there and says nothing about what lies below."""
+    text = records.agg(F.schema_of_variant_agg(F.col(record))).first()[0] or ""
+    if "VARIANT" in text:
+        return None
+    return type_nesting(text)
 
 
 def checked_leaves(leaves: Column, remaining: Column, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:

@@ -62,10 +62,15 @@ def levels_needed(records: DataFrame, record: str, max_depth: int = DEFAULT_MAX_
     """How many nested levels below a record the flattening must open: the deepest
     nesting actually present (one cheap aggregation) for a batch, ``max_depth`` for a
     stream. Each level costs a pass over every record's open nodes, so opening only the
-    levels present keeps flat data cheap. Deeper data than ``max_depth`` fails the job."""
+    levels present keeps flat data cheap. When kinds mix so that the depth cannot be
+    read from the merged type, all ``max_depth`` levels are opened. Deeper data than
+    ``max_depth`` fails the job."""
     if records.isStreaming:
         return max_depth
-    return min(max_depth, max(observed_depth(records, record) - 1, 0))
+    depth = observed_depth(records, record)
+    if depth is None:
+        return max_depth
+    return min(max_depth, max(depth - 1, 0))
 
 
 def typed_values(node: Column) -> list[Column]:

@@ -226,3 +226,13 @@ def test_deep_records_open_every_level(spark):
     assert got == [(0, "_".join(["a"] * 10)), (1, ""), (3, "0_0_0")]
     with pytest.raises(Exception):
         record_leaves(recs, keep=["pos"], max_depth=5).collect()
+
+
+def test_mixed_kinds_still_open_every_level(spark):
+    from skylog.operators.flatten import record_leaves
+
+    # Made-up records where one key is a number in one record and nested in another.
+    rows = [(1, "x", "u", None, 200, '[{"a": 1}, {"a": {"b": {"c": [true]}}}]')]
+    docs = spark.createDataFrame(rows, "doc_id bigint, feed string, url string, fetched_at timestamp, http_status int, body string")
+    got = sorted((r["pos"], r["path"]) for r in record_leaves(feeds.response_records(docs), keep=["pos"]).collect())
+    assert got == [(0, "a"), (1, "a_b_c_0")]
