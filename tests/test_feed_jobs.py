@@ -6,7 +6,7 @@ import pytest
 
 import feed_reference as ref
 from compare import assert_same_rows
-from conftest import data_dir
+from testdata import data_dir
 from skylog.sources import feeds
 from skylog.sources.tables import read_table
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import feed_reference as ref
 from compare import assert_same_rows
-from conftest import data_dir
+from testdata import data_dir
 from skylog.plans import feed_jobs as fj
 from skylog.plans.history_load import bootstrap_all, reports_frame
 from skylog.plans.scheduled_runs import KPI_TABLE, latest_run

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_dir
+from testdata import data_dir
 from skylog.plans import launch_analyses as la
 from skylog.plans import sql_jobs
 from skylog.sources.tables import read_table
