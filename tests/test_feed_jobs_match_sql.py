@@ -8,7 +8,15 @@ from compare import assert_same_rows, duck_connection
 from testdata import data_dir
 from skylog.plans import feed_jobs
 
-NAMES = ["json_records", "feed_fetch_summary", "failed_fetch_quarantine", "rename_reserved_keys", "flatten_arrays"]
+NAMES = [
+    "json_records",
+    "feed_fetch_summary",
+    "failed_fetch_quarantine",
+    "rename_reserved_keys",
+    "flatten_arrays",
+    "align_latest_records",
+    "scheduled_history_run",
+]
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 

@@ -176,3 +176,29 @@ def test_latest_run_snapshots(spark, tmp_path):
     assert len(snaps) == 3
     last = la.kpi_summary(final, payloads).drop("insert_time").collect()[0]
     assert max(s["total_launches"] for s in snaps) == last["total_launches"]
+
+
+def expected_yearly(folder):
+    acc = {}
+    for d in ref.responses(data_dir(folder)):
+        if d["feed"] == "launches":
+            for r in ref.records(d):
+                t = r.get("date_utc")
+                year = int(t[:4]) if isinstance(t, str) else None
+                a = acc.setdefault(year, [0, 0])
+                a[0] += 1
+                a[1] += r.get("success") is True
+    rows = [(n, ok, ok * 100 // n, y) for y, (n, ok) in acc.items()]
+    return sorted(rows, key=lambda r: (r[3] is None, r[3] or 0))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_history_run_twice(spark, folder, tmp_path):
+    from skylog.plans.scheduled_runs import history_run
+
+    catalog = TableCatalog(spark, str(tmp_path / "catalog"))
+    docs = read_table(spark, data_dir(folder), "feed_docs")
+    first = history_run(catalog, docs).collect()
+    assert_same_rows(first, expected_yearly(folder), ordered=True)
+    second = history_run(catalog, docs).collect()
+    assert_same_rows(second, first, ordered=True)
