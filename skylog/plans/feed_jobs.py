@@ -15,7 +15,7 @@ from skylog.plans.history_load import QUARANTINE, bootstrap_all, bootstrap_entit
 from skylog.plans.scheduled_runs import history_run
 from skylog.sources import feeds
 from skylog.sources.catalog import TableCatalog, new_run_folder
-from skylog.sources.tables import read_table
+from skylog.sources.tables import read_table, spread_over_cores
 from skylog.streaming.latest_ingest import align_latest, stored_columns
 
 RESPONSES = "feed_docs"
@@ -49,7 +49,7 @@ LANDPAD_LOAD_REPORT = [
 
 
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, RESPONSES)
+    return spread_over_cores(read_table(spark, base_dir, RESPONSES))
 
 
 def _new_catalog(spark: SparkSession) -> TableCatalog:

@@ -20,3 +20,17 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread ``df`` round-robin over the session's parallelism when its scan yields
+    fewer partitions than that.
+
+    A response table written as a few large files scans into a handful of tasks, and
+    every JSON step after the scan would inherit that. A table already split into enough
+    partitions is returned as it is, so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
