@@ -332,6 +332,30 @@ def kpi_summary(launches: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
+KPI_SUMS = {"_ok_rows": "bigint", "_mass_sum": "double", "_mass_n": "bigint", "_delay_sum": "double", "_delay_n": "bigint"}
+
+
+def kpi_sums(launches: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The additive parts of the KPI summary as one row: successful rows, the sum and
+    count of known slot-0 masses, and the sum and count of known delays. The sums of two
+    sets of launch rows add up to the sums of their union, so a snapshot can add each
+    new batch to the running totals instead of rescanning the table."""
+    parts = _kpi_parts(launches, payloads, {})
+    return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in KPI_SUMS.items()])
+
+
+def kpi_from_sums(state: DataFrame) -> DataFrame:
+    """The KPI summary row from running totals (``total_launches`` plus the parts of
+    ``kpi_sums``), in the columns of ``kpi_summary``."""
+    return state.select(
+        F.col("total_launches").cast("bigint").alias("total_launches"),
+        F.col("_ok_rows").alias("successful_launches"),
+        (F.col("_mass_sum") / F.nullif(F.col("_mass_n"), F.lit(0))).cast("double").alias("average_payload_mass_kg"),
+        (F.col("_delay_sum") / F.nullif(F.col("_delay_n"), F.lit(0))).cast("double").alias(KPI_DELAY_COLUMN),
+        F.current_timestamp().alias("insert_time"),
+    )
+
+
 def kpi_summary_by_year(launches: DataFrame, payloads: DataFrame) -> DataFrame:
     """The KPI summary per UTC launch year."""
     parts = _kpi_parts(launches, payloads, {"launch_year": utc_year("date_utc")})

@@ -86,6 +86,16 @@ class TableCatalog:
         """True once at least one load of ``table`` has committed."""
         return bool(self._committed_loads(table))
 
+    def loads(self, table: str) -> list[str]:
+        """Names of the committed loads of ``table``, sorted; empty when it does not exist."""
+        return self._committed_loads(table)
+
+    def read_loads(self, table: str, loads: list[str]) -> DataFrame:
+        """The given committed loads of ``table`` as one DataFrame."""
+        if not loads:
+            raise ValueError(f"no loads of table {table!r} given")
+        return self.spark.read.parquet(*[self.load_path(table, ld) for ld in loads])
+
     def read(self, table: str) -> DataFrame:
         """Every committed load of ``table`` as one DataFrame. Fails when it does not exist."""
         loads = self._committed_loads(table)

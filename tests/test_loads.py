@@ -14,7 +14,7 @@ from compare import assert_same_rows
 from testdata import data_dir
 from skylog.plans import feed_jobs as fj
 from skylog.plans.history_load import bootstrap_all, reports_frame
-from skylog.plans.scheduled_runs import KPI_TABLE, latest_run
+from skylog.plans.scheduled_runs import KPI_TABLE, latest_run, snapshot_batch
 from skylog.plans import launch_analyses as la
 from skylog.sources.catalog import TableCatalog
 from skylog.sources.tables import read_table
@@ -164,18 +164,59 @@ def test_incremental_ingest_and_restart(spark, folder, tmp_path):
     assert table.where(F.col("insert_time") < F.lit(dt.datetime(2025, 2, 28))).count() == 0
 
 
-def test_latest_run_snapshots(spark, tmp_path):
+def _snapshots_match_table(spark, catalog, payloads):
+    """Every KPI snapshot equals the KPI summary recomputed over the launch table as it
+    stood after that snapshot's micro-batch (the stored load plus stream loads up to it)."""
+    loads = catalog.loads("launch_rows")
+    snaps = catalog.loads(KPI_TABLE)
+    for snap in snaps:
+        tag, batch = snap.split("-")[1], int(snap.split("-")[2])
+        upto = [ld for ld in loads if ld == "stored" or (ld.startswith(f"stream-{tag}-") and int(ld.split("-")[2]) <= batch)]
+        table = catalog.read_loads("launch_rows", upto)
+        want = la.kpi_summary(table, payloads).drop("insert_time").collect()
+        got = catalog.read_loads(KPI_TABLE, [snap]).drop("insert_time").collect()
+        assert_same_rows(got, want)
+    return snaps
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_latest_run_snapshots(spark, folder, tmp_path):
     root = str(tmp_path)
-    catalog, landing = _stage(spark, "sf0.001", root)
-    read_table(spark, data_dir("sf0.001"), "feed_docs").repartition(3).write.parquet(landing)
-    payloads = read_table(spark, data_dir("sf0.001"), "payload_rows")
-    out = latest_run(spark, catalog, landing, os.path.join(root, "ckpt"), payloads).collect()
+    catalog, landing = _stage(spark, folder, root)
+    docs = read_table(spark, data_dir(folder), "feed_docs")
+    payloads = read_table(spark, data_dir(folder), "payload_rows")
+    ckpt = os.path.join(root, "ckpt")
+    # Three files land before the first run, two more before the second run of the same
+    # stream, which carries its running totals over from the first.
+    cut = docs.approxQuantile("doc_id", [0.6], 0.0)[0]
+    docs.where(F.col("doc_id") <= cut).repartition(3).write.parquet(os.path.join(landing, "a"))
+    latest_run(spark, catalog, os.path.join(landing, "*"), ckpt, payloads)
+    docs.where(F.col("doc_id") > cut).repartition(2).write.parquet(os.path.join(landing, "b"))
+    out = latest_run(spark, catalog, os.path.join(landing, "*"), ckpt, payloads).collect()
     final = catalog.read("launch_rows")
     assert_same_rows(out, la.success_rate_by_year(final).collect())
-    snaps = catalog.read(KPI_TABLE).collect()
-    assert len(snaps) == 3
-    last = la.kpi_summary(final, payloads).drop("insert_time").collect()[0]
-    assert max(s["total_launches"] for s in snaps) == last["total_launches"]
+    snaps = _snapshots_match_table(spark, catalog, payloads)
+    assert len(snaps) == 5
+    last = la.kpi_summary(final, payloads).drop("insert_time").collect()
+    assert_same_rows(catalog.read_loads(KPI_TABLE, [snaps[-1]]).drop("insert_time").collect(), last)
+
+
+def test_replayed_snapshot_batch_replaces_its_own_state(spark, tmp_path):
+    root = str(tmp_path)
+    catalog, landing = _stage(spark, "sf0.001", root)
+    read_table(spark, data_dir("sf0.001"), "feed_docs").repartition(2).write.parquet(landing)
+    payloads = read_table(spark, data_dir("sf0.001"), "payload_rows")
+    ckpt = os.path.join(root, "ckpt")
+    latest_run(spark, catalog, landing, ckpt, payloads)
+    snaps = catalog.loads(KPI_TABLE)
+    before = catalog.read(KPI_TABLE).drop("insert_time").collect()
+    # Run the last batch's snapshot again, as a restart after a failure would.
+    tag, batch = snaps[-1].split("-")[1], int(snaps[-1].split("-")[2])
+    rows = catalog.read_loads("launch_rows", [f"stream-{tag}-{batch:010d}"])
+    snapshot_batch(catalog, payloads, tag, batch, rows)
+    assert catalog.loads(KPI_TABLE) == snaps
+    assert_same_rows(catalog.read(KPI_TABLE).drop("insert_time").collect(), before)
+    _snapshots_match_table(spark, catalog, payloads)
 
 
 def expected_yearly(folder):
