@@ -21,18 +21,32 @@ from skylog.llm.simhash_dedup import near_duplicate_groups
 from skylog.llm.stored import new_folder, stored
 from skylog.sources.tables import read_table
 
+USED = ["doc_id", "text", "lang", "source"]
+
+
+def _carried(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns that no stage looks at in one, so that their names never clash."""
+    rest = [c for c in docs.columns if c not in USED]
+    return docs.select(*USED, F.struct(*rest).alias("rest"))
+
+
+def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that ``_carried`` had, with ``n_chars`` after the text as it is now."""
+    own = {"n_chars": F.char_length("text").cast("long")}
+    return docs.select(*[F.col(c) if c in USED else own.get(c, F.col("rest")[c]).alias(c) for c in columns])
+
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    measured = with_statistics(docs)
-    light = stored(with_statistics(docs.select("text", "lang", "source")).drop("text"), new_folder(spark, "statistics"), "documents")
-    return judged(measured, robust_estimates(light)).where("kept").select(docs.columns)
+    measured = with_statistics(_carried(docs))
+    light = with_statistics(docs.select("text", "lang", "source")).drop("text")
+    light = stored(light, new_folder(spark, "statistics"), "documents")
+    return judged(measured, robust_estimates(light)).where("kept").transform(_restored, docs.columns)
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that ten or more documents share; ``n_chars`` follows the text."""
-    kept = drop_common_lines(docs, min_docs=10)
-    return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return _restored(drop_common_lines(_carried(docs), min_docs=10), docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,11 +61,14 @@ def find_benchmark_leaks(
     folder = new_folder(documents.sparkSession, "decontamination")
     items = benchmark.where("text is not null").select("item_id", marked_words(F.col("text")).alias("words")).distinct()
     items = items.withColumn("template", template(F.col("words")))
-    item_runs = items.select("item_id", F.posexplode(runs(F.col("template"), run_words)).alias("item_at", "run"))
+    # Copies are often written in one case, where no word looks like a name.
+    templates = F.array("template", template(F.lower(F.regexp_replace("words", NAME, ""))))
+    variants = items.select("item_id", F.explode(templates).alias("template"))
+    item_runs = variants.select("item_id", F.posexplode(runs(F.col("template"), run_words)).alias("item_at", "run")).distinct()
     literal = F.size(F.filter(F.split("run", " "), lambda w: ~_is_slot(w)))
     item_runs = item_runs.where(literal >= run_words / 2).select("item_id", "item_at", F.xxhash64("run").alias("run"))
     item_runs = stored(item_runs, folder, "item-runs")
-    n_runs = item_runs.groupBy("item_id").agg(F.count("*").alias("n_runs"))
+    n_runs = item_runs.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_runs"))
 
     own = documents.select("doc_id", F.posexplode(runs(template(marked_words(F.col("text"))), run_words)).alias("at", "run"))
     own = own.select("doc_id", "at", F.xxhash64("run").alias("run"))

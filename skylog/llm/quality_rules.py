@@ -59,10 +59,10 @@ def _vector() -> Column:
     )
 
 
-def _distance() -> Column:
+def _distance(x: str, centre: str, shape: str) -> Column:
     """Squared Mahalanobis distance of ``x`` from ``centre`` under the inverse covariance ``shape``."""
-    off = [F.col("x")[i] - F.col("centre")[i] for i in range(DIM)]
-    return sum(((1 if i == j else 2) * F.col("shape")[DIM * i + j] * off[i] * off[j] for i, j in PAIRS), F.lit(0.0))
+    off = [F.col(x)[i] - F.col(centre)[i] for i in range(DIM)]
+    return sum(((1 if i == j else 2) * F.col(shape)[DIM * i + j] * off[i] * off[j] for i, j in PAIRS), F.lit(0.0))
 
 
 def _concentrated(rings: pd.DataFrame) -> pd.DataFrame:
@@ -109,7 +109,7 @@ def robust_estimates(measured: DataFrame, min_group: int = 100, steps: int = 4)
     sums = [F.sum(F.col("x")[i]).alias(f"s{i}") for i in range(DIM)]
     products = [F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"p{i}{j}") for i, j in PAIRS]
     for step in range(steps):
-        ring = F.floor(20 * F.log(_distance() + F.lit(1e-3)))
+        ring = F.floor(20 * F.log(_distance("x", "centre", "shape") + F.lit(1e-3)))
         rings = vectors.join(estimates, "usual").groupBy("usual", ring.alias("ring"))
         rings = rings.agg(F.count("*").alias("n"), *sums, *products)
         new = rings.groupBy("usual").applyInPandas(
@@ -130,9 +130,9 @@ def judged(
     groups without estimates are judged by the simple limits alone.
     """
     measured = measured.drop("base_failed", "kept")
-    where = estimates.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "centre", "shape")
+    where = estimates.toDF("_lang", "_source", "_centre", "_shape")
     same = measured["lang"].eqNullSafe(where["_lang"]) & measured["source"].eqNullSafe(where["_source"])
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    joined = measured.join(where, same, "left").withColumns({"base_failed": failed, "x": _vector()})
-    usual = F.coalesce(_distance() <= max_distance, F.lit(True))
-    return joined.withColumn("kept", ~F.col("base_failed") & usual).drop("_lang", "_source", "centre", "shape", "x")
+    joined = measured.join(where, same, "left").withColumns({"base_failed": failed, "_x": _vector()})
+    usual = F.coalesce(_distance("_x", "_centre", "_shape") <= max_distance, F.lit(True))
+    return joined.withColumn("kept", ~F.col("base_failed") & usual).drop(*where.columns, "_x")
