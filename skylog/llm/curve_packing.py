@@ -8,6 +8,7 @@ is cut every ``sequence_tokens``: only the last sequence of the corpus can need
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,7 +24,8 @@ from skylog.llm.stored import new_folder, stored
 BUCKETS = 64
 AXES = 3
 BITS = 16
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+BETWEEN = "\u0001"
 FLUSH_BYTES = 16 << 20
 
 
@@ -37,21 +39,43 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known: dict[bytes, bytes] = {}
+        upper, lower = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in "Aa")
+        self.lower_case = upper == lower
+        self.between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+        self.known: dict[bytes, bytes] = self._encoded([b".", b","])
+
+    def _encoded(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word. They are encoded as one text with a control character between
+        them, which costs far less than a call for each."""
+        text = f" {BETWEEN} ".join([w.decode() for w in words])
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+        cuts = np.flatnonzero(ids == self.between[0])
+        if len(self.between) != 1 or len(cuts) != len(words) - 1:  # a word holds that character itself
+            each = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+            return {w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(words, each, strict=True)}
+        raw, size = ids.tobytes(), ids.itemsize
+        starts, ends = [0, *((cuts + 1) * size).tolist()], [*(cuts * size).tolist(), len(raw)]
+        return {w: raw[a:b] for w, a, b in zip(words, starts, ends, strict=True)}
 
     def ids(self, text: bytes, end_id: int) -> np.ndarray:
         """The ids of ``text`` and then ``end_id``."""
+        if self.lower_case and b"<|" not in text:  # special tokens keep their case
+            text = text.lower()
         words = text.split()
-        new = list({w for w in words if w not in self.known})
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set(words))
-        for word, found in zip(
-            new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False), strict=True
-        ):
-            self.known[word] = np.array(found.ids, self.dtype).tobytes()
+        known = self.known
+        new = {w for w in words if w not in known}
+        if new:
+            # A full stop or comma after a letter or digit is always a token group of its own.
+            stems = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
+            found = self._encoded(list({stems.get(w, w) for w in new}.difference(known)) or [b"."])
+            for word, stem in stems.items():
+                found[word] = (found.get(stem) or known[stem]) + self.known[word[-1:]]
+            if len(known) + len(new) <= CACHED_WORDS:
+                known.update(found)
+            else:  # the memory is full: what it lacks serves this text only
+                known = ChainMap(found, known)
         last = np.array([end_id], self.dtype).tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)) + last, self.dtype)
+        return np.frombuffer(b"".join([known[w] for w in words]) + last, self.dtype)
 
 
 @cache
