@@ -25,6 +25,7 @@ BUCKETS = 64
 AXES = 3
 BITS = 16
 CACHED_WORDS = 500_000
+TOGETHER = 500
 BETWEEN = "\u0001"
 FLUSH_BYTES = 16 << 20
 
@@ -57,25 +58,25 @@ class WordTokenizer:
         starts, ends = [0, *((cuts + 1) * size).tolist()], [*(cuts * size).tolist(), len(raw)]
         return {w: raw[a:b] for w, a, b in zip(words, starts, ends, strict=True)}
 
-    def ids(self, text: bytes, end_id: int) -> np.ndarray:
-        """The ids of ``text`` and then ``end_id``."""
-        if self.lower_case and b"<|" not in text:  # special tokens keep their case
-            text = text.lower()
-        words = text.split()
+    def ids(self, texts: list[bytes], end_id: int) -> list[np.ndarray]:
+        """The ids of each text and then ``end_id``."""
+        # Special tokens keep their case.
+        texts = [text.lower() if self.lower_case and b"<|" not in text else text for text in texts]
+        split = [text.split() for text in texts]
         known = self.known
-        new = {w for w in words if w not in known}
+        new = set().union(*split).difference(known)
         if new:
             # A full stop or comma after a letter or digit is always a token group of its own.
             stems = {w: w[:-1] for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalnum()}
             found = self._encoded(list({stems.get(w, w) for w in new}.difference(known)) or [b"."])
             for word, stem in stems.items():
-                found[word] = (found.get(stem) or known[stem]) + self.known[word[-1:]]
+                found[word] = (found.get(stem) or known[stem]) + known[word[-1:]]
             if len(known) + len(new) <= CACHED_WORDS:
                 known.update(found)
-            else:  # the memory is full: what it lacks serves this text only
-                known = ChainMap(found, known)
+            else:  # the memory is full: what it lacks serves these texts only
+                known = ChainMap(known, found)
         last = np.array([end_id], self.dtype).tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]) + last, self.dtype)
+        return [np.frombuffer(b"".join([known[w] for w in words]) + last, self.dtype) for words in split]
 
 
 @cache
@@ -124,7 +125,10 @@ def _tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFr
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids = [tokenizer.ids(t.as_py() or b"", end_id) for t in batch.column("text")]
+            ids = []
+            for start in range(0, batch.num_rows, TOGETHER):
+                texts = batch.column("text").slice(start, TOGETHER).to_pylist()
+                ids += tokenizer.ids([t or b"" for t in texts], end_id)
             cols = {
                 "row": batch.column("row"),
                 "doc_id": batch.column("doc_id"),
