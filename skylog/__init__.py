@@ -3,8 +3,7 @@
 Subpackages:
 
 - ``functions``: column expressions (strict UTC time parsing, JSON leaf flattening).
-- ``operators``: reusable DataFrame operators (payload slot joins, top-k, global ranks,
-  running totals).
+- ``operators``: reusable DataFrame operators (payload slot joins, top-k, global ranks).
 - ``plans``: the analyses over the stored launch, payload and pad tables.
 - ``sources``: feed responses, table loading, bootstrap loads, SQL over named tables and
   parallel HTTP fetching.

@@ -17,16 +17,41 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Nesting levels expanded below a record before the job fails rather than lose leaves.
+# Nesting levels expanded below a streamed record before the job fails rather than lose
+# leaves; a batch is opened as deep as it goes.
 DEFAULT_MAX_DEPTH = 16
 
+# Closes a body while it is parsed.
+BODY_END = "end of body 5c1f0f4e"
+
 _MAP = "map<string,variant>"
 _ARRAY = "array<variant>"
 
 
 def parse_body(body: Column) -> Column:
-    """Strictly parsed JSON body (VARIANT). Malformed text or repeated keys fail the job."""
-    return F.parse_json(body)
+    """Strictly parsed JSON body (VARIANT). Malformed text, text after the first value and
+    repeated keys fail the job."""
+    return _only_value(F.parse_json(_closed(body)), F.raise_error(F.lit("a response body is not one JSON value")))
+
+
+def try_parse_body(body: Column) -> Column:
+    """Like :func:`parse_body`, with NULL for text that is not one JSON value."""
+    return _only_value(F.try_parse_json(_closed(body)), F.lit(None))
+
+
+def _closed(body: Column) -> Column:
+    # The parser stops after a first value, so the body stands before a known last element:
+    # text after its value breaks the array or changes its elements.
+    return F.concat(F.lit("["), body, F.lit(f',"{BODY_END}"]'))
+
+
+def _only_value(closed: Column, otherwise: Column) -> Column:
+    def value(a: Column) -> Column:
+        whole = (F.size(a) == 2) & F.try_variant_get(F.get(a, 1), "$", "string").eqNullSafe(F.lit(BODY_END))
+        return F.when(a.isNull(), F.lit(None)).when(whole, F.get(a, 0)).otherwise(otherwise)
+
+    # The lambda reads the parsed array once.
+    return F.get(F.transform(F.array(as_array(closed)), value), 0)
 
 
 def is_object(v: Column) -> Column:
@@ -139,14 +164,26 @@ def type_nesting(type_text: str) -> int:
     return deepest
 
 
-def observed_depth(records, record: str) -> int | None:
+def text_nesting(record: Column) -> Column:
+    """Container nesting of a VARIANT value, counted in its JSON text without strings."""
+    bare = F.regexp_replace(F.to_json(record), r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    steps = F.split(F.regexp_replace(bare, r"[^\[\]{}]", ""), "")
+
+    def step(seen: Column, mark: Column) -> Column:
+        at = seen["at"] + F.when(mark.isin("[", "{"), 1).when(mark.isin("]", "}"), -1).otherwise(0)
+        return F.struct(at.alias("at"), F.greatest(seen["most"], at).alias("most"))
+
+    return F.aggregate(steps, F.struct(F.lit(0).alias("at"), F.lit(0).alias("most")), step, lambda seen: seen["most"])
+
+
+def observed_depth(records, record: str) -> int:
     """Deepest container nesting among the VARIANT values of column ``record``, from one
     aggregation (``schema_of_variant_agg`` merges per task before its shuffle, so only a
-    type text per task moves). None when values of different kinds meet at one place:
-    the merged type is VARIANT there and says nothing about what lies below."""
+    type text per task moves). Where values of different kinds meet at one place, the merged
+    type is VARIANT and hides what lies below; then the texts are counted instead."""
     text = records.agg(F.schema_of_variant_agg(F.col(record))).first()[0] or ""
     if "VARIANT" in text:
-        return None
+        return records.agg(F.max(text_nesting(F.col(record)))).first()[0] or 0
     return type_nesting(text)
 
 
@@ -222,9 +259,10 @@ def kind_of(stype: Column) -> Column:
 
 
 def is_integral(stype: Column) -> Column:
-    """True for numbers written without fraction or exponent (stored as an integer, or as
-    a decimal of scale 0 when beyond the bigint range)."""
-    return stype.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | stype.rlike(r"^DECIMAL\(\d+,0\)$")
+    """True for numbers written without fraction or exponent: stored as an integer, or as
+    a decimal of scale 0 when beyond the bigint range. A shorter decimal of scale 0 was
+    written with a fraction, such as 1.0."""
+    return stype.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | stype.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
 
 
 def is_container(node: Column) -> Column:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text form of every stored event time: date, 'T', time, '.', 1 to 3 fraction digits, 'Z'.
-UTC_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,3}Z$"
+# Text form of every stored event time: date, 'T', time, '.', 3 fraction digits, 'Z'.
+UTC_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
 UTC_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -38,8 +38,11 @@ def utc_year(c: Column | str) -> Column:
 
 
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
-    """Microseconds from ``start`` to ``end`` (both time texts); NULL if either is NULL."""
-    return F.unix_micros(parse_utc_text(end)) - F.unix_micros(parse_utc_text(start))
+    """Microseconds from ``start`` to ``end`` (both time texts); NULL if either is NULL.
+    Bad text raises also where the other time is NULL."""
+    first, last = F.unix_micros(parse_utc_text(start)), F.unix_micros(parse_utc_text(end))
+    # A difference stops at its first NULL; greatest reads both texts.
+    return F.when(F.greatest(first, last).isNotNull(), last - first)
 
 
 def whole_hours_between(start: Column | str, end: Column | str) -> Column:

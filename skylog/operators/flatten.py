@@ -15,6 +15,7 @@ joined by ``_``; JSON null is a leaf, empty objects and arrays give nothing.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -38,16 +39,13 @@ from skylog.functions.json_leaves import (
 # under this name instead.
 RESERVED_RENAMES = {"window": "window_col"}
 
-# Column types a flat schema uses.
-COLUMN_TYPES = ("string", "bigint", "double", "boolean")
-
 
 def record_leaves(
     records: DataFrame,
     record: str = "record",
     keep: Sequence[str] = (),
     top_renames: dict[str, str] | None = None,
-    max_depth: int = DEFAULT_MAX_DEPTH,
+    max_depth: int | None = None,
 ) -> DataFrame:
     """One row per scalar leaf: the ``keep`` columns, ``path``, ``jpath`` (a JSON path
     that reaches the leaf) and ``node`` (the leaf as VARIANT)."""
@@ -58,19 +56,15 @@ def record_leaves(
     return exploded.select(*keep, F.col("_l.path").alias("path"), F.col("_l.jpath").alias("jpath"), F.col("_l.node").alias("node"))
 
 
-def levels_needed(records: DataFrame, record: str, max_depth: int = DEFAULT_MAX_DEPTH) -> int:
-    """How many nested levels below a record the flattening must open: the deepest
-    nesting actually present (one cheap aggregation) for a batch, ``max_depth`` for a
-    stream. Each level costs a pass over every record's open nodes, so opening only the
-    levels present keeps flat data cheap. When kinds mix so that the depth cannot be
-    read from the merged type, all ``max_depth`` levels are opened. Deeper data than
-    ``max_depth`` fails the job."""
+def levels_needed(records: DataFrame, record: str, max_depth: int | None = None) -> int:
+    """How many nested levels below a record the flattening must open: the deepest nesting
+    present for a batch. Each level costs a pass over every record's open nodes, so flat data
+    stays cheap. A stream opens a fixed number. Records deeper than ``max_depth``, where it
+    is given, or than a stream opens fail the job."""
     if records.isStreaming:
-        return max_depth
-    depth = observed_depth(records, record)
-    if depth is None:
-        return max_depth
-    return min(max_depth, max(depth - 1, 0))
+        return max_depth or DEFAULT_MAX_DEPTH
+    depth = max(observed_depth(records, record) - 1, 0)
+    return depth if max_depth is None else min(max_depth, depth)
 
 
 def typed_values(node: Column) -> list[Column]:
@@ -251,7 +245,18 @@ def flatten_structs(df: DataFrame, sep: str = "_") -> DataFrame:
 
 
 
-def typed_records(records: DataFrame, schema: str, record: str = "record", keep: Sequence[str] = ()) -> DataFrame:
-    """Records cast to the struct type ``schema`` (DDL): keys the type lacks are
-    ignored, fields the record lacks are NULL, and a value of another type fails the job."""
-    return records.select(*keep, F.variant_get(F.col(record), "$", schema).alias(record))
+def record_type(records: DataFrame, record: str = "record") -> str:
+    """The struct type (DDL) that holds every key of the VARIANT objects in ``record``, from
+    one aggregation over them. Fields that are always null are strings, numbers with a
+    fraction doubles, and fields of mixed kinds stay VARIANT."""
+    merged = records.agg(F.schema_of_variant_agg(F.col(record))).first()[0] or "OBJECT<>"
+    parts = merged.split("`")  # every second part is a quoted name
+    for i in range(0, len(parts), 2):
+        parts[i] = re.sub(r"DECIMAL\(\d+,\d+\)", "double", parts[i].replace("OBJECT<", "struct<"))
+        parts[i] = re.sub(r"(?<=[ <])VOID(?=[,>])", "string", parts[i])
+    return "`".join(parts)
+
+
+def typed_records(records: DataFrame, record: str = "record", keep: Sequence[str] = ()) -> DataFrame:
+    """Records cast to the struct type of all of them; fields that a record lacks are NULL."""
+    return records.select(*keep, F.variant_get(F.col(record), "$", record_type(records, record)).alias(record))

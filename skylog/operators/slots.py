@@ -67,11 +67,21 @@ def payload_lookup(payloads: DataFrame, key: str, measures: dict[str, str], suff
     return payloads.select(*cols)
 
 
+def _spread(df: DataFrame, slot: str) -> Column:
+    """A second join key next to a slot's id: its length, or for NULL slots, which match
+    nothing, a negative number that spreads them over the join's tasks."""
+    return F.coalesce(F.length(slot), -1 - F.pmod(F.xxhash64(*df.columns), F.lit(100_000)).cast("int"))
+
+
 def join_slot(launches: DataFrame, payloads: DataFrame, slot: str, measures: dict[str, str], key: str = "id") -> DataFrame:
     """Left-join one slot column to the payload table, adding ``measures`` (new name ->
     payload column). Unmatched and NULL slots keep the row with NULL measures."""
     dim = payload_lookup(payloads, key, measures, slot)
-    return launches.join(dim, launches[slot] == dim[f"_pid_{slot}"], "left").drop(f"_pid_{slot}")
+    return launches.join(
+        dim,
+        (launches[slot] == dim[f"_pid_{slot}"]) & (_spread(launches, slot) == F.length(dim[f"_pid_{slot}"])),
+        "left",
+    ).drop(f"_pid_{slot}")
 
 
 def two_slot_mass(
@@ -123,4 +133,6 @@ def join_stats(df: DataFrame, stats: DataFrame, slot: str, suffix: str) -> DataF
         F.col("known_masses").alias(f"known{suffix}"),
         F.col("mass_sum").alias(f"msum{suffix}"),
     )
-    return df.join(s, df[slot] == s[f"_pid{suffix}"], "left").drop(f"_pid{suffix}")
+    return df.join(
+        s, (df[slot] == s[f"_pid{suffix}"]) & (_spread(df, slot) == F.length(s[f"_pid{suffix}"])), "left"
+    ).drop(f"_pid{suffix}")

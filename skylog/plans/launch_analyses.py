@@ -173,9 +173,11 @@ def distinct_launches_by_year(launches: DataFrame) -> DataFrame:
 def repeated_launch_ids(launches: DataFrame) -> DataFrame:
     """Launch ids stored more than once, with rows, distinct loads, exact copies and the
     first and last load time."""
-    cols = launches.columns
-    # Identical rows collapse first; the per-id pass then works on distinct rows only.
-    distinct_rows = launches.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Exact copies share id, load time and a hash of all values, so no long text is shuffled.
+    # The hash skips NULLs; the flags tell where they are.
+    nulls = F.array(*[F.col(c).isNull() for c in launches.columns])
+    row = F.xxhash64(nulls, *launches.columns).alias("_row")
+    distinct_rows = launches.groupBy("id", "insert_time", row).agg(F.count(F.lit(1)).alias("_n"))
     per_id = distinct_rows.groupBy("id").agg(
         F.sum("_n").cast("bigint").alias("row_count"),
         F.count_distinct("insert_time").alias("distinct_loads"),

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylog.functions.json_leaves import body_records, is_container, is_object, key_count, parse_body, string_field
+from skylog.functions.json_leaves import body_records, is_container, is_object, key_count, parse_body, string_field, try_parse_body
 from skylog.operators.flatten import (
     RESERVED_RENAMES,
     array_length,
@@ -67,7 +67,7 @@ def body_kind(body) -> F.Column:
     (error pages, truncated JSON)."""
     return (
         F.when(body.isNull(), F.lit("none"))
-        .when(F.try_parse_json(body).isNotNull(), F.lit("json"))
+        .when(try_parse_body(body).isNotNull(), F.lit("json"))
         .otherwise(F.lit("text"))
     )
 
@@ -115,7 +115,6 @@ def fetch_summary(docs: DataFrame) -> DataFrame:
 # Launch records and flattening
 # ----------------------------------------------------------------------------------------
 
-HISTORY_FEEDS = {"launches": "launches", "payloads": "payloads", "launchpads": "launchpads", "landpads": "landpads"}
 LATEST_LAUNCH_FEED = "launches_latest"
 
 
@@ -181,25 +180,9 @@ def infer_feed_schema(docs: DataFrame) -> DataFrame:
     return schema.select("feed", "path", "column_type", "records_with_path", "non_null_values")
 
 
-# The launch record layout of the feed as a struct type; keys outside it are ignored.
-LAUNCH_RECORD_TYPE = (
-    "struct<id:string,name:string,flight_number:bigint,date_utc:string,date_unix:bigint,"
-    "date_precision:string,static_fire_date_utc:string,static_fire_date_unix:bigint,window:bigint,"
-    "net:boolean,tbd:boolean,upcoming:boolean,success:boolean,auto_update:boolean,rocket:string,"
-    "launchpad:string,details:string,payloads:array<string>,ships:array<string>,capsules:array<string>,"
-    "crew:array<variant>,"
-    "cores:array<struct<core:string,flight:bigint,gridfins:boolean,legs:boolean,reused:boolean,"
-    "landing_attempt:boolean,landing_success:boolean,landing_type:string,landpad:string>>,"
-    "failures:array<struct<time:bigint,altitude:double,reason:string>>,"
-    "fairings:struct<reused:boolean,recovery_attempt:boolean,recovered:boolean,ships:array<string>>,"
-    "links:struct<patch:struct<small:string,large:string>,webcast:string,article:string,"
-    "flickr:struct<small:array<string>,original:array<string>>>>"
-)
-
-
 def launch_structs(docs: DataFrame) -> DataFrame:
     """Launch records as typed structs, nested objects widened to one column per leaf
     (``links.patch.small`` becoming ``links_patch_small``), arrays kept as arrays."""
     recs = launch_records(docs, ["doc_id"]).select("doc_id", F.col("pos").cast("int").alias("pos"), "record")
-    typed = typed_records(recs, LAUNCH_RECORD_TYPE, keep=["doc_id", "pos"])
+    typed = typed_records(recs, keep=["doc_id", "pos"])
     return flatten_structs(typed.select("doc_id", "pos", "record.*"))

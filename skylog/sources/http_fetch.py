@@ -25,7 +25,7 @@ FETCH_SCHEMA = "url string, fetched_at timestamp, http_status int, body string,
 
 
 def _fetch_one(url: str, timeout: float) -> tuple:
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             body = resp.read().decode("utf-8", errors="replace")

@@ -236,3 +236,53 @@ def test_mixed_kinds_still_open_every_level(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, feed string, url string, fetched_at timestamp, http_status int, body string")
     got = sorted((r["pos"], r["path"]) for r in record_leaves(feeds.response_records(docs), keep=["pos"]).collect())
     assert got == [(0, "a"), (1, "a_b_c_0")]
+
+
+def made_up_responses(spark, bodies, feed="launches_latest"):
+    rows = [(i, feed, "http://feed", 200, body) for i, body in enumerate(bodies)]
+    docs = spark.createDataFrame(rows, "doc_id long, feed string, url string, http_status int, body string")
+    return docs.selectExpr("*", "timestamp '2026-01-01' AS fetched_at")
+
+
+@pytest.mark.parametrize("body", ['{"id":"a"}{"id":"b"}', '{"id":"a"} <html>', '{"id":"a"}] [', '{"id":"a"}, 1', "503 Unavailable", ""])
+def test_body_with_more_than_one_value_is_refused(spark, body):
+    from skylog.sources import feeds
+
+    docs = made_up_responses(spark, [body])
+    with pytest.raises(Exception):
+        feeds.json_records(docs).collect()
+    failed = feeds.failed_responses(docs.selectExpr("* EXCEPT (http_status)", "500 AS http_status"))
+    assert [r.body_kind for r in failed.collect()] == ["text"]
+
+
+def test_every_key_and_level_is_flattened(spark):
+    from skylog.sources import feeds
+
+    deep = "1"
+    for _ in range(20):
+        deep = '{"k":' + deep + "}"
+    docs = made_up_responses(spark, ['{"id":"a","new":{"x":1.5,"y z":null},"mix":1}', '{"id":"b","mix":{"m":[2]},"deep":' + deep + "}"])
+    wide = feeds.launch_structs(docs)
+    assert {"id", "new_x", "new_y z", "mix", "deep" + "_k" * 20} <= set(wide.columns)
+    assert {(r.id, r.new_x) for r in wide.collect()} == {("a", 1.5), ("b", None)}
+    leaves = {r.path: r.value_number for r in feeds.flatten_leaves(docs).collect()}
+    assert leaves["deep" + "_k" * 20] == 1 and leaves["mix_m_0"] == 2
+
+
+def test_number_written_with_a_fraction_is_a_double(spark):
+    from skylog.sources import feeds
+
+    docs = made_up_responses(spark, ['{"a":1.0,"b":100,"c":99999999999999999999,"d":100.0}'])
+    types = {r.path: r.column_type for r in feeds.infer_feed_schema(docs).collect()}
+    assert types == {"a": "double", "b": "bigint", "c": "bigint", "d": "double"}
+
+
+def test_bad_time_text_fails_beside_a_missing_time(spark):
+    from skylog.functions.times import parse_utc_text, whole_hours_between
+
+    bad = spark.createDataFrame([(None, "soon"), (None, None)], "a string, b string")
+    for pair in (("a", "b"), ("b", "a")):
+        with pytest.raises(Exception, match="invalid UTC time text"):
+            bad.select(whole_hours_between(*pair)).collect()
+    with pytest.raises(Exception, match="invalid UTC time text"):
+        spark.sql("SELECT '2020-01-01T00:00:00.5Z' AS t").select(parse_utc_text("t")).collect()
