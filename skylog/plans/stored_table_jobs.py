@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylog.plans import launch_analyses as la
+from skylog.plans import launch_histories
 from skylog.sources.tables import read_table
 
 LAUNCHES = "launch_rows"
@@ -122,3 +123,11 @@ def payload_mass_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_payloads_by_mass_ties(spark: SparkSession, base_dir: str) -> DataFrame:
     return la.top_payloads_by_mass_ties(_t(spark, base_dir, PAYLOADS))
+
+
+def core_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    return launch_histories.core_turnaround(_t(spark, base_dir, LAUNCHES))
+
+
+def launch_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return launch_histories.launch_state_history(_t(spark, base_dir, LAUNCHES))
