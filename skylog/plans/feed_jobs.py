@@ -8,15 +8,15 @@ what they wrote, projected onto the columns a report of that load shows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylog.operators.flatten import fit_to_schema
-from skylog.plans import launch_analyses as la
 from skylog.plans.history_load import QUARANTINE, bootstrap_all, bootstrap_entity, quarantine_failed, reports_frame
-from skylog.plans.scheduled_runs import history_run
+from skylog.plans.scheduled_runs import ANALYSES, KPI_TABLE, history_run, latest_run
 from skylog.sources import feeds
 from skylog.sources.catalog import TableCatalog, new_run_folder
-from skylog.sources.tables import read_table, spread_over_cores
-from skylog.streaming.latest_ingest import align_latest, stored_columns
+from skylog.sources.tables import read_table, spread_over_cores, stream_path, table_path
+from skylog.streaming.latest_ingest import align_latest, ingest_latest, stored_columns
 
 RESPONSES = "feed_docs"
 
@@ -130,7 +130,53 @@ def bootstrap_all_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scheduled_history_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """History-mode run on a new catalog: bootstrap, then the yearly success rate."""
-    return history_run(_new_catalog(spark), _docs(spark, base_dir), la.success_rate_by_year)
+    return history_run(_new_catalog(spark), _docs(spark, base_dir))
+
+
+# -- incremental loads --------------------------------------------------------------------
+
+
+def _growing_catalog(spark: SparkSession, base_dir: str) -> TableCatalog:
+    """A new catalog in which the stored launch and payload tables can grow; the stored
+    files stay as they are."""
+    stored = {t: table_path(base_dir, s) for t, s in (("launches", "launch_rows"), ("payloads", "payload_rows"))}
+    return TableCatalog(spark, new_run_folder(spark, "skylog-catalog"), stored)
+
+
+def _landed(base_dir: str) -> str:
+    return stream_path(table_path(base_dir, RESPONSES))
+
+
+def incremental_launch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the latest-launch responses into the stored launch table; returns the grown
+    table."""
+    catalog = _growing_catalog(spark, base_dir)
+    ingest_latest(spark, _landed(base_dir), catalog, new_run_folder(spark, "skylog-stream"), "launches")
+    return catalog.read("launches")
+
+
+def scheduled_latest_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest-mode run on the stored tables: ingest, KPI snapshots, then the yearly success
+    rate."""
+    return latest_run(_growing_catalog(spark, base_dir), _landed(base_dir), new_run_folder(spark, "skylog-stream"))
+
+
+def kpi_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The KPI snapshots that a latest-mode run on the stored tables appends: one per
+    latest-launch response, named by its ``doc_id``."""
+    catalog = _growing_catalog(spark, base_dir)
+    latest_run(catalog, _landed(base_dir), new_run_folder(spark, "skylog-stream"))
+    return catalog.read(KPI_TABLE)
+
+
+def full_cycle_site_utilization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Site utilization after a history run on a new catalog and after a latest run on the
+    tables it wrote."""
+    catalog, analysis = _new_catalog(spark), ANALYSES["site_utilization"]
+    history = history_run(catalog, _docs(spark, base_dir), analysis)
+    latest = latest_run(catalog, _landed(base_dir), new_run_folder(spark, "skylog-stream"), analysis)
+    runs = [df.select(F.lit(mode).alias("run_mode"), "*") for mode, df in (("history", history), ("latest", latest))]
+    return runs[0].unionByName(runs[1])
 
 
 def flatten_structs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ from skylog.operators.slots import (
     payload_match_stats,
     two_slot_mass,
 )
-from skylog.operators.ranking import dense_rank_desc, top_k_distinct_values
+from skylog.operators.ranking import dense_rank_desc, running_sums, top_k_distinct_values
+from skylog.sources.catalog import written_once
 
 # ----------------------------------------------------------------------------------------
 # Success rates
@@ -226,6 +227,7 @@ def top_by_total_mass_ties(launches: DataFrame, payloads: DataFrame, k: int = 5)
     rows = two_slot_mass(launches, payloads, keep=["id", "name"]).withColumnRenamed(
         "total_mass_kg", "total_mass"
     )
+    rows = written_once(rows, "two-slot-mass")
     cut = top_k_distinct_values(rows, "total_mass", k)
     kept = rows.join(F.broadcast(cut), "total_mass", "left_semi")
     return expand_copies(kept.select("id", "name", "total_mass", COPIES)).orderBy(
@@ -236,7 +238,7 @@ def top_by_total_mass_ties(launches: DataFrame, payloads: DataFrame, k: int = 5)
 def mass_rank_all(launches: DataFrame, payloads: DataFrame) -> DataFrame:
     """Every launch row (and slot match) with its dense rank by two-slot mass, 1 for the
     largest; equal totals share a rank and ranks have no gaps."""
-    rows = two_slot_mass(launches, payloads, keep=["id", "name"])
+    rows = written_once(two_slot_mass(launches, payloads, keep=["id", "name"]), "two-slot-mass")
     ranked = dense_rank_desc(rows, "total_mass_kg", "mass_rank")
     return expand_copies(ranked.select("id", "name", "total_mass_kg", "mass_rank", COPIES))
 
@@ -289,7 +291,7 @@ KPI_DELAY_COLUMN = "average_delay_between_scheduled_and_actual_launch_times_hour
 def _kpi_parts(launches: DataFrame, payloads: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """Collapsed launch rows joined to slot-0 payload statistics, carrying the weights
     that reproduce the multiplying slot-0 join."""
-    base = launches.select(
+    base = ensure_slots(launches, 1).select(
         *[c.alias(k) for k, c in keys.items()],
         "id",
         "payloads_0",
@@ -334,26 +336,32 @@ def kpi_summary(launches: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
-KPI_SUMS = {"_ok_rows": "bigint", "_mass_sum": "double", "_mass_n": "bigint", "_delay_sum": "double", "_delay_n": "bigint"}
-
-
-def kpi_sums(launches: DataFrame, payloads: DataFrame) -> DataFrame:
-    """The additive parts of the KPI summary as one row: successful rows, the sum and
-    count of known slot-0 masses, and the sum and count of known delays. The sums of two
-    sets of launch rows add up to the sums of their union, so a snapshot can add each
-    new batch to the running totals instead of rescanning the table."""
-    parts = _kpi_parts(launches, payloads, {})
-    return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in KPI_SUMS.items()])
-
-
-def kpi_from_sums(state: DataFrame) -> DataFrame:
-    """The KPI summary row from running totals (``total_launches`` plus the parts of
-    ``kpi_sums``), in the columns of ``kpi_summary``."""
-    return state.select(
-        F.col("total_launches").cast("bigint").alias("total_launches"),
-        F.col("_ok_rows").alias("successful_launches"),
-        (F.col("_mass_sum") / F.nullif(F.col("_mass_n"), F.lit(0))).cast("double").alias("average_payload_mass_kg"),
-        (F.col("_delay_sum") / F.nullif(F.col("_delay_n"), F.lit(0))).cast("double").alias(KPI_DELAY_COLUMN),
+# What the KPI measures are made of; each adds up over launch rows.
+KPI_SUMS = ["total_launches", "_ok_rows", "_mass_sum", "_mass_n", "_delay_sum", "_delay_n"]
+
+
+def kpi_snapshots(launches: DataFrame, payloads: DataFrame, records: DataFrame) -> DataFrame:
+    """The KPI summary after each of ``records`` was added to ``launches``, in the order of
+    their ``doc_id``: one row per record, with its ``doc_id`` first.
+
+    The launch table is summed up once; every record then adds its own part to a running
+    total. A launch counts with its first record unless the table already has it.
+    """
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in KPI_SUMS[1:]]
+    start = _kpi_parts(launches, payloads, {}).agg(F.count_distinct("id").alias(KPI_SUMS[0]), *sums).first()
+    first_seen = records.where("id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
+    new = first_seen.join(launches.select("id").distinct(), "id", "left_anti")
+    own = _kpi_parts(records, payloads, {"doc_id": F.col("doc_id")}).withColumn(KPI_SUMS[0], F.lit(0))
+    parts = own.unionByName(new.withColumn(KPI_SUMS[0], F.lit(1)), allowMissingColumns=True)
+    added = parts.groupBy("doc_id").agg(F.sum(KPI_SUMS[0]).alias(KPI_SUMS[0]), *sums)
+    running = running_sums(written_once(added, "kpi-parts"), "doc_id", KPI_SUMS)
+    n, ok, mass, mass_n, delay, delay_n = [F.col(c) + F.lit(start[c]) for c in KPI_SUMS]
+    return running.select(
+        "doc_id",
+        n.cast("bigint").alias("total_launches"),
+        ok.cast("bigint").alias("successful_launches"),
+        (mass / F.nullif(mass_n, F.lit(0))).cast("double").alias("average_payload_mass_kg"),
+        (delay / F.nullif(delay_n, F.lit(0))).cast("double").alias(KPI_DELAY_COLUMN),
         F.current_timestamp().alias("insert_time"),
     )
 

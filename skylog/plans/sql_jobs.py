@@ -16,7 +16,7 @@ land by the target's schema and nothing else in the table is touched.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,6 +97,16 @@ def run_sql(
     return spark.sql(text, args=args)
 
 
+def sql_analysis(text: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """SQL text over the launch and payload tables as a function of them, for scheduled runs."""
+
+    def run(launches: DataFrame, payloads: DataFrame) -> DataFrame:
+        tables = dict(zip(DEFAULT_TABLE_NAMES.values(), (launches, payloads), strict=True))
+        return run_sql(launches.sparkSession, text, tables, DEFAULT_TABLE_NAMES)
+
+    return run
+
+
 def execute_append(
     spark: SparkSession,
     catalog: TableCatalog,

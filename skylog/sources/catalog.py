@@ -14,6 +14,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,39 +43,27 @@ def new_run_folder(spark: SparkSession, prefix: str = "skylog-run") -> str:
     return posixpath.join(shared_folder(spark), f"{prefix}-{uuid.uuid4().hex}")
 
 
+def written_once(df: DataFrame, what: str) -> DataFrame:
+    """Write ``df`` to a new folder named after ``what`` under the shared folder and read it
+    back, so that several later steps share one computation."""
+    path = new_run_folder(df.sparkSession, what)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class TableCatalog:
-    """Append-only Parquet tables under one root folder."""
+    """Append-only Parquet tables under one root folder.
+
+    ``stored`` names tables that already lie elsewhere, with their paths. They are read in
+    place; what is appended to them goes under the root.
+    """
 
     SUCCESS = "_SUCCESS"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, stored: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    # -- file system ---------------------------------------------------------------------
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def path_exists(self, path: str) -> bool:
-        p, fs = self._fs(path)
-        return bool(fs.exists(p))
-
-    def _committed_loads(self, table: str) -> list[str]:
-        p, fs = self._fs(self.table_path(table))
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and not name.startswith(("_", ".")):
-                if fs.exists(st.getPath().suffix("/" + self.SUCCESS)):
-                    out.append(name)
-        return sorted(out)
-
-    # -- tables --------------------------------------------------------------------------
+        self.stored = dict(stored or {})
 
     def table_path(self, table: str) -> str:
         return posixpath.join(self.root, table)
@@ -83,12 +72,15 @@ class TableCatalog:
         return posixpath.join(self.table_path(table), load)
 
     def exists(self, table: str) -> bool:
-        """True once at least one load of ``table`` has committed."""
-        return bool(self._committed_loads(table))
+        """True for a stored table, and once at least one load of ``table`` has committed."""
+        return table in self.stored or bool(self.loads(table))
 
     def loads(self, table: str) -> list[str]:
-        """Names of the committed loads of ``table``, sorted; empty when it does not exist."""
-        return self._committed_loads(table)
+        """Names of the committed loads of ``table``, sorted; empty when it has none."""
+        jvm = self.spark.sparkContext._jvm
+        markers = jvm.org.apache.hadoop.fs.Path(self.load_path(table, "*"), self.SUCCESS)
+        fs = markers.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(m.getPath().getParent().getName() for m in fs.globStatus(markers) or [])
 
     def read_loads(self, table: str, loads: list[str]) -> DataFrame:
         """The given committed loads of ``table`` as one DataFrame."""
@@ -96,12 +88,14 @@ class TableCatalog:
             raise ValueError(f"no loads of table {table!r} given")
         return self.spark.read.parquet(*[self.load_path(table, ld) for ld in loads])
 
-    def read(self, table: str) -> DataFrame:
-        """Every committed load of ``table`` as one DataFrame. Fails when it does not exist."""
-        loads = self._committed_loads(table)
-        if not loads:
+    def read(self, table: str, without: str | None = None) -> DataFrame:
+        """All rows of ``table`` but those of the load ``without``. Fails when there is no
+        such table."""
+        paths = [self.load_path(table, ld) for ld in self.loads(table) if ld != without]
+        if table in self.stored:
+            paths.insert(0, self.stored[table])
+        if not paths:
             raise FileNotFoundError(f"table {table!r} does not exist under {self.root}")
-        paths = [self.load_path(table, ld) for ld in loads]
         return self.spark.read.parquet(*paths)
 
     def write_load(self, df: DataFrame, table: str, load: str) -> str:

@@ -17,6 +17,12 @@ def table_path(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, f"{name}.parquet")
 
 
+def stream_path(path: str) -> str:
+    """``path`` as a pattern that matches only itself: a stream reads folders or patterns,
+    and a table may be a single file."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one stored table."""
     return spark.read.parquet(table_path(base_dir, name))

@@ -3,7 +3,6 @@ flattening of the same responses."""
 
 import datetime as dt
 import os
-import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,11 +13,12 @@ from compare import assert_same_rows
 from testdata import data_dir
 from skylog.plans import feed_jobs as fj
 from skylog.plans.history_load import bootstrap_all, reports_frame
-from skylog.plans.scheduled_runs import KPI_TABLE, latest_run, snapshot_batch
+from skylog.plans.scheduled_runs import ANALYSES, KPI_TABLE, history_run, latest_run, snapshot_batch
+from skylog.plans.sql_jobs import SITE_UTILIZATION_SQL, sql_analysis
 from skylog.plans import launch_analyses as la
 from skylog.sources.catalog import TableCatalog
-from skylog.sources.tables import read_table
-from skylog.streaming.latest_ingest import ingest_latest
+from skylog.sources.tables import read_table, table_path
+from skylog.streaming.latest_ingest import ingest_latest, stored_columns
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
@@ -134,27 +134,32 @@ def test_align_latest_records(spark, folder):
     assert_same_rows(got.collect(), expected_aligned(folder))
 
 
-def _stage(spark, folder, root):
-    catalog = TableCatalog(spark, os.path.join(root, "catalog"))
-    catalog.write_load(read_table(spark, data_dir(folder), "launch_rows"), "launch_rows", "stored")
-    landing = os.path.join(root, "landing")
-    return catalog, landing
+def _catalog(spark, folder, root):
+    stored = {"launches": "launch_rows", "payloads": "payload_rows"}
+    return TableCatalog(
+        spark, os.path.join(root, "catalog"), {t: table_path(data_dir(folder), s) for t, s in stored.items()}
+    )
+
+
+def _land(docs, root, name):
+    docs.write.parquet(os.path.join(root, "landing", name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_incremental_ingest_and_restart(spark, folder, tmp_path):
     root = str(tmp_path)
-    catalog, landing = _stage(spark, folder, root)
+    catalog, landing = _catalog(spark, folder, root), os.path.join(root, "landing", "*")
     docs = read_table(spark, data_dir(folder), "feed_docs")
     # Land the responses in two halves; the second half arrives after a restart.
     cut = docs.approxQuantile("doc_id", [0.5], 0.0)[0]
-    docs.where(F.col("doc_id") <= cut).write.parquet(os.path.join(landing, "a"))
+    _land(docs.where(F.col("doc_id") <= cut), root, "a")
     ckpt = os.path.join(root, "ckpt")
-    ingest_latest(spark, os.path.join(landing, "*"), catalog, ckpt)
-    ingest_latest(spark, os.path.join(landing, "*"), catalog, ckpt)
-    docs.where(F.col("doc_id") > cut).write.parquet(os.path.join(landing, "b"))
-    ingest_latest(spark, os.path.join(landing, "*"), catalog, ckpt)
-    table = catalog.read("launch_rows")
+    ingest_latest(spark, landing, catalog, ckpt, "launches")
+    ingest_latest(spark, landing, catalog, ckpt, "launches")
+    _land(docs.where(F.col("doc_id") > cut), root, "b")
+    ingest_latest(spark, landing, catalog, ckpt, "launches")
+    assert len(catalog.loads("launches")) == 2
+    table = catalog.read("launches")
     stored = read_table(spark, data_dir(folder), "launch_rows")
     assert table.columns == stored.columns
     aligned = [r[1:] for r in expected_aligned(folder)]
@@ -164,59 +169,79 @@ def test_incremental_ingest_and_restart(spark, folder, tmp_path):
     assert table.where(F.col("insert_time") < F.lit(dt.datetime(2025, 2, 28))).count() == 0
 
 
-def _snapshots_match_table(spark, catalog, payloads):
-    """Every KPI snapshot equals the KPI summary recomputed over the launch table as it
-    stood after that snapshot's micro-batch (the stored load plus stream loads up to it)."""
-    loads = catalog.loads("launch_rows")
-    snaps = catalog.loads(KPI_TABLE)
-    for snap in snaps:
-        tag, batch = snap.split("-")[1], int(snap.split("-")[2])
-        upto = [ld for ld in loads if ld == "stored" or (ld.startswith(f"stream-{tag}-") and int(ld.split("-")[2]) <= batch)]
-        table = catalog.read_loads("launch_rows", upto)
-        want = la.kpi_summary(table, payloads).drop("insert_time").collect()
-        got = catalog.read_loads(KPI_TABLE, [snap]).drop("insert_time").collect()
-        assert_same_rows(got, want)
-    return snaps
+def _hours(row):
+    if row["date_utc"] is None or row["static_fire_date_utc"] is None:
+        return None
+    start, end = (dt.datetime.fromisoformat(row[c]) for c in ("static_fire_date_utc", "date_utc"))
+    return (end - start).total_seconds() / 3600
+
+
+def _kpis(launches, payloads):
+    """The KPI measures in plain Python: every launch row once per stored row of its first payload."""
+    masses = {}
+    for p in payloads:
+        masses.setdefault(p["id"], []).append(p["mass_kg"])
+    rows = [(r, m) for r in launches for m in masses.get(r["payloads_0"], [None])]
+
+    def mean(values):
+        known = [v for v in values if v is not None]
+        return sum(known) / len(known) if known else None
+
+    return (
+        len({r["id"] for r, _ in rows} - {None}),
+        sum(r["success"] is True for r, _ in rows),
+        mean([m for _, m in rows]),
+        mean([_hours(r) for r, _ in rows]),
+    )
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_latest_run_snapshots(spark, folder, tmp_path):
+def test_one_snapshot_per_record_also_after_restart_and_payload_load(spark, folder, tmp_path):
     root = str(tmp_path)
-    catalog, landing = _stage(spark, folder, root)
+    catalog, landing = _catalog(spark, folder, root), os.path.join(root, "landing", "*")
     docs = read_table(spark, data_dir(folder), "feed_docs")
-    payloads = read_table(spark, data_dir(folder), "payload_rows")
-    ckpt = os.path.join(root, "ckpt")
-    # Three files land before the first run, two more before the second run of the same
-    # stream, which carries its running totals over from the first.
+    columns = [n for n, _ in stored_columns(catalog.read("launches"))]
+    records = [(r[0], dict(zip(columns, r[1:], strict=True))) for r in sorted(expected_aligned(folder), key=lambda r: r[0])]
+    launches = [r.asDict() for r in catalog.read("launches").collect()]
     cut = docs.approxQuantile("doc_id", [0.6], 0.0)[0]
-    docs.where(F.col("doc_id") <= cut).repartition(3).write.parquet(os.path.join(landing, "a"))
-    latest_run(spark, catalog, os.path.join(landing, "*"), ckpt, payloads)
-    docs.where(F.col("doc_id") > cut).repartition(2).write.parquet(os.path.join(landing, "b"))
-    out = latest_run(spark, catalog, os.path.join(landing, "*"), ckpt, payloads).collect()
-    final = catalog.read("launch_rows")
-    assert_same_rows(out, la.success_rate_by_year(final).collect())
-    snaps = _snapshots_match_table(spark, catalog, payloads)
-    assert len(snaps) == 5
-    last = la.kpi_summary(final, payloads).drop("insert_time").collect()
-    assert_same_rows(catalog.read_loads(KPI_TABLE, [snaps[-1]]).drop("insert_time").collect(), last)
-
-
-def test_replayed_snapshot_batch_replaces_its_own_state(spark, tmp_path):
+    want = []
+    for name, part, own in [
+        ("a", docs.where(F.col("doc_id") <= cut), [r for r in records if r[0] <= cut]),
+        ("b", docs.where(F.col("doc_id") > cut), [r for r in records if r[0] > cut]),
+    ]:
+        payloads = catalog.read("payloads").collect()
+        for doc_id, record in own:
+            launches.append(record)
+            want.append((doc_id, *_kpis(launches, payloads)))
+        _land(part.repartition(3), root, name)
+        out = latest_run(catalog, landing, os.path.join(root, "ckpt")).collect()
+        assert_same_rows(out, la.success_rate_by_year(catalog.read("launches")).collect(), ordered=True)
+        # All payloads come in once more, each twice as heavy, before the next run.
+        catalog.write_load(catalog.read("payloads").withColumn("mass_kg", F.col("mass_kg") * 2), "payloads", f"after-{name}")
+    assert want
+    assert_same_rows(catalog.read(KPI_TABLE).drop("insert_time").collect(), want)
+
+
+def test_replayed_snapshots_replace_their_own(spark, tmp_path):
     root = str(tmp_path)
-    catalog, landing = _stage(spark, "sf0.001", root)
-    read_table(spark, data_dir("sf0.001"), "feed_docs").repartition(2).write.parquet(landing)
-    payloads = read_table(spark, data_dir("sf0.001"), "payload_rows")
-    ckpt = os.path.join(root, "ckpt")
-    latest_run(spark, catalog, landing, ckpt, payloads)
-    snaps = catalog.loads(KPI_TABLE)
+    catalog = _catalog(spark, "sf0.001", root)
+    docs = read_table(spark, data_dir("sf0.001"), "feed_docs")
+    _land(docs, root, "a")
+    latest_run(catalog, os.path.join(root, "landing", "*"), os.path.join(root, "ckpt"))
     before = catalog.read(KPI_TABLE).drop("insert_time").collect()
-    # Run the last batch's snapshot again, as a restart after a failure would.
-    tag, batch = snaps[-1].split("-")[1], int(snaps[-1].split("-")[2])
-    rows = catalog.read_loads("launch_rows", [f"stream-{tag}-{batch:010d}"])
-    snapshot_batch(catalog, payloads, tag, batch, rows)
-    assert catalog.loads(KPI_TABLE) == snaps
+    # Take the snapshots again, as a restart after a failure would.
+    snapshot_batch(catalog, docs, catalog.loads("launches")[-1], "launches", "payloads")
     assert_same_rows(catalog.read(KPI_TABLE).drop("insert_time").collect(), before)
-    _snapshots_match_table(spark, catalog, payloads)
+
+
+def test_runs_take_any_analysis(spark, tmp_path):
+    catalog = TableCatalog(spark, str(tmp_path / "catalog"))
+    docs = read_table(spark, data_dir("sf0.001"), "feed_docs")
+    by_name, by_text = ANALYSES["site_utilization"], sql_analysis(SITE_UTILIZATION_SQL)
+    assert_same_rows(history_run(catalog, docs, by_name).collect(), history_run(catalog, docs, by_text).collect())
+    _land(docs, str(tmp_path), "a")
+    got = latest_run(catalog, str(tmp_path / "landing" / "a"), str(tmp_path / "ckpt"), by_text).collect()
+    assert_same_rows(got, by_name(catalog.read("launches"), catalog.read("payloads")).collect())
 
 
 def expected_yearly(folder):
@@ -235,8 +260,6 @@ def expected_yearly(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_history_run_twice(spark, folder, tmp_path):
-    from skylog.plans.scheduled_runs import history_run
-
     catalog = TableCatalog(spark, str(tmp_path / "catalog"))
     docs = read_table(spark, data_dir(folder), "feed_docs")
     first = history_run(catalog, docs).collect()
