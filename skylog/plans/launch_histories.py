@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylog.functions.times import parse_utc_text
+from skylog.operators.slots import join_slot
 
 STATE = ["date_utc", "success", "upcoming"]
 
@@ -55,3 +56,34 @@ def launch_state_history(launches: DataFrame) -> DataFrame:
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("id").orderBy("state_no"))
     return states.select("id", "state_no", *STATE, "valid_from", valid_to.alias("valid_to"), "row_count")
+
+
+def _newest_value(table: DataFrame, column: str) -> DataFrame:
+    """Per id, ``column`` of the row with the greatest insert_time, the largest among equals."""
+    newest = F.max(F.struct("insert_time", column))
+    return table.groupBy("id").agg(newest[column].alias(column))
+
+
+def launch_manifest(launches: DataFrame, payloads: DataFrame, launchpads: DataFrame, landpads: DataFrame) -> DataFrame:
+    """Every launch once, in its newest stored state, with the names of its site and landing
+    pad and the total mass of its payloads, unknown masses counting 0."""
+    newest = newest_rows(launches)
+    slots = F.array(*[c for c in launches.columns if c.startswith("payloads_")])
+    carried = newest.select("id", F.explode(F.filter(slots, lambda p: p.isNotNull())).alias("payload"))
+    carried = join_slot(carried, _newest_value(payloads, "mass_kg"), "payload", {"mass": "mass_kg"})
+    loads = carried.groupBy(F.col("id").alias("_id")).agg(
+        F.count("*").alias("n"), F.sum("mass").alias("mass"), F.count("mass").alias("known")
+    )
+    named = join_slot(newest, _newest_value(launchpads, "full_name"), "launchpad", {"site_name": "full_name"})
+    named = join_slot(named, _newest_value(landpads, "full_name"), "cores_0_landpad", {"landpad_name": "full_name"})
+    return named.join(loads, F.col("id") == F.col("_id"), "left").select(
+        "id",
+        named["name"],
+        parse_utc_text("date_utc").alias("launch_time"),
+        "success",
+        "site_name",
+        "landpad_name",
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("payload_count"),
+        F.coalesce("mass", F.lit(0.0)).cast("double").alias("total_mass_kg"),
+        F.coalesce(F.col("n") - F.col("known"), F.lit(0)).cast("bigint").alias("unknown_masses"),
+    )

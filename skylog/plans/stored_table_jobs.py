@@ -131,3 +131,7 @@ def core_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def launch_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return launch_histories.launch_state_history(_t(spark, base_dir, LAUNCHES))
+
+
+def launch_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return launch_histories.launch_manifest(*[_t(spark, base_dir, t) for t in (LAUNCHES, PAYLOADS, LAUNCHPADS, LANDPADS)])
