@@ -15,6 +15,7 @@ from skylog.plans.history_load import QUARANTINE, bootstrap_all, bootstrap_entit
 from skylog.plans.scheduled_runs import ANALYSES, KPI_TABLE, history_run, latest_run
 from skylog.sources import feeds
 from skylog.sources.catalog import TableCatalog, new_run_folder
+from skylog.sources.landing import land_responses
 from skylog.sources.tables import read_table, spread_over_cores, stream_path, table_path
 from skylog.streaming.latest_ingest import align_latest, ingest_latest, stored_columns
 
@@ -147,6 +148,11 @@ def _landed(base_dir: str) -> str:
     return stream_path(table_path(base_dir, RESPONSES))
 
 
+def landed_response_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The responses as landed for a stream: files in doc_id order, with each one's number."""
+    return land_responses(read_table(spark, base_dir, RESPONSES), new_run_folder(spark, "skylog-landing"))
+
+
 def incremental_launch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the latest-launch responses into the stored launch table; returns the grown
     table."""

@@ -17,8 +17,9 @@ from skylog.plans.scheduled_runs import ANALYSES, KPI_TABLE, history_run, latest
 from skylog.plans.sql_jobs import SITE_UTILIZATION_SQL, sql_analysis
 from skylog.plans import launch_analyses as la
 from skylog.sources.catalog import TableCatalog
+from skylog.sources.landing import land_responses
 from skylog.sources.tables import read_table, table_path
-from skylog.streaming.latest_ingest import ingest_latest, stored_columns
+from skylog.streaming.latest_ingest import RESPONSE_SCHEMA, ingest_latest, stored_columns
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
@@ -169,6 +170,29 @@ def test_incremental_ingest_and_restart(spark, folder, tmp_path):
     assert table.where(F.col("insert_time") < F.lit(dt.datetime(2025, 2, 28))).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_meets_landed_files_in_order(spark, folder, tmp_path):
+    docs, landing = read_table(spark, data_dir(folder), "feed_docs"), str(tmp_path / "landing")
+    landed = land_responses(docs, landing, per_file=5)
+    assert_same_rows(landed.select(docs.columns).collect(), docs.collect())
+    files = {}
+    for r in landed.collect():
+        files.setdefault(r["file_no"], set()).add(r["doc_id"])
+    assert sorted(files) == list(range(len(files))) and len(files) > 1
+    assert max(map(len, files.values())) <= 5
+    assert all(max(files[n]) < min(files[n + 1]) for n in range(len(files) - 1))
+    met = []
+    stream = spark.readStream.schema(RESPONSE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _: met.append({r["doc_id"] for r in batch.collect()}))
+        .option("checkpointLocation", str(tmp_path / "ckpt"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    assert met == [files[n] for n in sorted(files)]
+
+
 def _hours(row):
     if row["date_utc"] is None or row["static_fire_date_utc"] is None:
         return None
