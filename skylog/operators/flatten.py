@@ -146,11 +146,28 @@ def leaf_value(record: Column, jpath: str, type_name: str) -> Column:
     return F.when(~is_container(node), F.variant_get(node, "$", type_name))
 
 
-def widen(records: DataFrame, columns: Sequence[FlatColumn], record: str = "record", keep: Sequence[str] = ()) -> DataFrame:
+def _leaf_named(path: str) -> Column:
+    return F.get(F.filter("_leaves", lambda leaf: leaf["path"] == path), 0)["node"]
+
+
+def widen(
+    records: DataFrame,
+    columns: Sequence[FlatColumn],
+    record: str = "record",
+    keep: Sequence[str] = (),
+    top_renames: dict[str, str] | None = None,
+) -> DataFrame:
     """One column per flat schema column, in the given order, after the ``keep`` columns."""
+    if not all(c.jpaths for c in columns):
+        # A key holding both quote characters has no JSON path, so its leaves are found by name.
+        records = with_leaf_array(
+            records.select(*keep, record), record, "_leaves", levels_needed(records, record), top_renames
+        )
     out = []
     for c in columns:
         values = [leaf_value(F.col(record), jp, c.type) for jp in c.jpaths]
+        if not values:
+            values = [leaf_value(_leaf_named(c.name), "$", c.type)]
         value = values[0] if len(values) == 1 else F.coalesce(*values)
         out.append(value.alias(c.name))
     return records.select(*keep, *out)

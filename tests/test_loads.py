@@ -2,6 +2,7 @@
 flattening of the same responses."""
 
 import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
@@ -103,6 +104,17 @@ def test_bootstrap_fails_on_case_collision_and_writes_nothing(spark, tmp_path):
     assert not catalog.exists("payloads")
 
 
+def test_bootstrap_loads_keys_with_both_quotes(spark, tmp_path):
+    # Made-up records with a key that no JSON path can name.
+    body = json.dumps([{"id": "a", "it's \"it\"": {"kg": 1}}, {"id": "b", "window": 2}])
+    docs = spark.createDataFrame([(1, "payloads", "u", None, 200, body)], RESPONSE_SCHEMA)
+    catalog = TableCatalog(spark, str(tmp_path / "catalog"))
+    bootstrap_all(catalog, docs, ["payloads"])
+    got = [r.asDict() for r in catalog.read("payloads").drop("insert_time").orderBy("id").collect()]
+    name = "it's \"it\"_kg"
+    assert got == [{"id": "a", name: 1, "window_col": None}, {"id": "b", name: None, "window_col": 2}]
+
+
 def expected_aligned(folder):
     schema = pq.read_schema(os.path.join(data_dir(folder), "launch_rows.parquet"))
     cols = [(f.name, str(f.type)) for f in schema if f.name != "insert_time"]
