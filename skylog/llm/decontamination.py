@@ -26,7 +26,7 @@ BROADCAST_RUNS = 2_000_000
 
 def marked_words(text: Column) -> Column:
     """The words of ``text``, joined by single spaces, names marked by a leading ``NAME``."""
-    named = F.regexp_replace(text, r"(?<=[\p{L}\p{N},] )(?=\p{Lu}\p{Ll})", NAME)
+    named = F.regexp_replace(F.regexp_replace(text, r"[\s\p{Z}]+", " "), r"(?<=[\p{L}\p{N},] )(?=\p{Lu}\p{Ll})", NAME)
     return F.trim(F.regexp_replace(named, rf"[^\p{{L}}\p{{N}}{NAME}]+", " "))
 
 
@@ -85,14 +85,17 @@ def find_benchmark_leaks(
     there = copies.join(texts, copies["doc_id"].eqNullSafe(texts["_doc_id"])).join(items, "item_id")
 
     def part(words: Column, start: Column) -> Column:
-        return F.slice(F.split(F.lower(words), " "), start + 1, F.col("last") - F.col("first"))
+        return F.slice(F.split(words, " "), start + 1, F.col("last") - F.col("first"))
+
+    def values(words: Column) -> Column:
+        return F.lower(F.replace(words, F.lit(NAME), F.lit("")))
 
     there = there.select(
         "doc_id",
         "item_id",
         "n",
-        part(marked_words(F.col("text")), F.col("first") + F.col("shift")).alias("new"),
-        part(F.col("words"), F.col("first")).alias("old"),
+        part(values(marked_words(F.col("text"))), F.col("first") + F.col("shift")).alias("new"),
+        part(values(F.col("words")), F.col("first")).alias("old"),
         part(F.col("template"), F.col("first")).alias("kind"),
     )
     slots = F.filter(F.arrays_zip("kind", "old", "new"), lambda s: _is_slot(s["kind"]))

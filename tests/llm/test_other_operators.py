@@ -156,6 +156,14 @@ def test_benchmark_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(0, 1), (1, 1), (6, 2)}
 
 
+def test_benchmark_copies_with_other_white_space(spark):
+    question = "My friend Alice went to the market this morning to buy bread and milk before noon, so why did Alice come home without any money?"
+    texts = [question.replace("did Alice", f"did{white}Alice") for white in ("\n", "  ", "\r\n\t", "\u00a0")]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = find_benchmark_leaks(documents, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.found for r in got} == dict.fromkeys(range(4), 1.0)
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = hilbert_keys(cells, bits=3)
