@@ -1,7 +1,8 @@
 """Finding benchmark questions in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, names (capitalised words within a sentence) and units
-after numbers are replaced by typed placeholders. Runs of template words are hash-joined
+Texts become templates: numbers, names (capitalised words) and units after numbers are
+replaced by typed placeholders. A capitalised word that starts a sentence may be a name or
+not, so runs with one are looked up both ways. Runs of template words are hash-joined
 with those of the benchmark. Where enough of a question meets a document, what stands in
 its slots is compared: a re-parameterised question puts the same new value wherever the
 same old one stood. Everything is DataFrame expressions.
@@ -9,12 +10,16 @@ same old one stood. Everything is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skylog.llm.stored import new_folder, stored
 
 NAME, NUMBER, UNIT = "\u0001", "0", "\u0002"
+# Marks of a capitalised word that starts a sentence, and of a point or comma within a number.
+FIRST, POINT = "\u0003", "\u0004"
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles g kg gram grams kilogram kilograms lb lbs pound pounds "
     "ounce ounces ml l liter liters litre litres gallon gallons cup cups second seconds minute minutes hour hours day "
@@ -25,20 +30,37 @@ BROADCAST_RUNS = 2_000_000
 
 
 def marked_words(text: Column) -> Column:
-    """The words of ``text``, joined by single spaces, names marked by a leading ``NAME``."""
-    named = F.regexp_replace(F.regexp_replace(text, r"[\s\p{Z}]+", " "), r"(?<=[\p{L}\p{N},] )(?=\p{Lu}\p{Ll})", NAME)
-    return F.trim(F.regexp_replace(named, rf"[^\p{{L}}\p{{N}}{NAME}]+", " "))
+    """The words of ``text``, joined by single spaces. ``NAME`` leads names, and ``FIRST``
+    capitalised words that start a sentence, which may be names."""
+    # Single spaces are left alone: replacing them by themselves takes most of the time.
+    words = F.regexp_replace(text, r"[\p{Z}\p{Cc}]{2,}|[\p{Z}\p{Cc}&&[^ ]]", " ")
+    words = F.regexp_replace(words, r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},] )", NAME)
+    words = F.regexp_replace(words, rf"(?=\p{{Lu}}\p{{Ll}})(?<![\p{{L}}\p{{N}}{NAME}])", FIRST)
+    words = F.regexp_replace(words, r"[.,](?=\p{N})(?<=\p{N}.)", POINT)
+    kept = rf"\p{{L}}\p{{N}}{NAME}{FIRST}{POINT}"
+    return F.trim(F.regexp_replace(words, rf"[^{kept}]{{2,}}|[^{kept} ]", " "))
+
+
+def plain(words: Column) -> Column:
+    """``marked_words`` in lower case without marks of names."""
+    return F.lower(F.translate(words, NAME + FIRST, ""))
 
 
 def template(words: Column) -> Column:
-    """``marked_words`` with placeholders, word by word."""
-    slots = F.regexp_replace(F.regexp_replace(words, rf"{NAME}\S+", NAME), r"(?<!\S)\p{N}+(?!\S)", NUMBER)
-    return F.regexp_replace(F.lower(slots), rf"(?<=(?:^| ){NUMBER} )(?:{'|'.join(UNITS)})(?!\S)", UNIT)
+    """``marked_words`` with placeholders, word by word; those led by ``FIRST`` stay."""
+    slots = F.regexp_replace(F.regexp_replace(words, rf"{NAME}\S+", NAME), rf"\p{{N}}(?<!\S.)[\p{{N}}{POINT}]*(?!\S)", NUMBER)
+    return F.regexp_replace(F.lower(slots), rf"{NUMBER} (?<!\S{NUMBER} )(?:{'|'.join(UNITS)})(?!\S)", f"{NUMBER} {UNIT}")
+
+
+def readings(run: Column, of: Callable[[Column], Column]) -> Column:
+    """``of`` each reading of a run: words that start a sentence as words, and as names."""
+    both = F.array(of(F.replace(run, F.lit(FIRST), F.lit(""))), of(F.regexp_replace(run, rf"{FIRST}[^ ]++", NAME)))
+    return F.when(F.contains(run, F.lit(FIRST)), both).otherwise(F.array(of(run)))
 
 
 def runs(words: Column, run_words: int) -> Column:
     """Every run of ``run_words`` words, one starting at each word that has enough after it."""
-    return F.regexp_extract_all(words, F.lit(rf"(?=(\S+(?: \S+){{{run_words - 1}}}))\S+"), F.lit(1))
+    return F.regexp_extract_all(words, F.lit(rf"(?=([^ ]++(?: [^ ]++){{{run_words - 1}}}))[^ ]++"), F.lit(1))
 
 
 def _is_slot(word: Column) -> Column:
@@ -62,22 +84,23 @@ def find_benchmark_leaks(
     items = benchmark.where("text is not null").select("item_id", marked_words(F.col("text")).alias("words")).distinct()
     items = items.withColumn("template", template(F.col("words")))
     # Copies are often written in one case, where no word looks like a name.
-    templates = F.array("template", template(F.lower(F.regexp_replace("words", NAME, ""))))
+    templates = F.array("template", template(plain(F.col("words"))))
     variants = items.select("item_id", F.explode(templates).alias("template"))
-    item_runs = variants.select("item_id", F.posexplode(runs(F.col("template"), run_words)).alias("item_at", "run")).distinct()
+    item_runs = variants.select("item_id", F.posexplode(runs(F.col("template"), run_words)).alias("item_at", "run"))
+    item_runs = item_runs.select("item_id", "item_at", F.explode(readings(F.col("run"), lambda r: r)).alias("run")).distinct()
     literal = F.size(F.filter(F.split("run", " "), lambda w: ~_is_slot(w)))
     item_runs = item_runs.where(literal >= run_words / 2).select("item_id", "item_at", F.xxhash64("run").alias("run"))
     item_runs = stored(item_runs, folder, "item-runs")
     n_runs = item_runs.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_runs"))
 
     own = documents.select("doc_id", F.posexplode(runs(template(marked_words(F.col("text"))), run_words)).alias("at", "run"))
-    own = own.select("doc_id", "at", F.xxhash64("run").alias("run"))
+    own = own.select("doc_id", "at", F.explode(readings(F.col("run"), F.xxhash64)).alias("run"))
     few = item_runs.count() <= BROADCAST_RUNS
     met = own.join(F.broadcast(item_runs) if few else item_runs, "run")
     # All runs of one copy have the same shift between document and item.
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     copies = met.groupBy("doc_id", "item_id", shift).agg(
-        F.count("*").alias("n"), F.min("item_at").alias("first"), (F.max("item_at") + run_words).alias("last")
+        F.size(F.collect_set("item_at")).alias("n"), F.min("item_at").alias("first"), (F.max("item_at") + run_words).alias("last")
     )
     copies = stored(copies, folder, "copies")
 
@@ -87,22 +110,23 @@ def find_benchmark_leaks(
     def part(words: Column, start: Column) -> Column:
         return F.slice(F.split(words, " "), start + 1, F.col("last") - F.col("first"))
 
-    def values(words: Column) -> Column:
-        return F.lower(F.replace(words, F.lit(NAME), F.lit("")))
-
     there = there.select(
         "doc_id",
         "item_id",
         "n",
-        part(values(marked_words(F.col("text"))), F.col("first") + F.col("shift")).alias("new"),
-        part(values(F.col("words")), F.col("first")).alias("old"),
+        part(plain(marked_words(F.col("text"))), F.col("first") + F.col("shift")).alias("new"),
+        part(plain(F.col("words")), F.col("first")).alias("old"),
         part(F.col("template"), F.col("first")).alias("kind"),
     )
-    slots = F.filter(F.arrays_zip("kind", "old", "new"), lambda s: _is_slot(s["kind"]))
+
+    def filled(s: Column) -> Column:
+        return _is_slot(s["kind"]) | (s["kind"].startswith(FIRST) & (s["old"] != s["new"]))
+
+    slots = F.transform(F.filter(F.arrays_zip("kind", "old", "new"), filled), lambda s: F.struct(s["old"], s["new"]))
     there = there.select("doc_id", "item_id", "n", F.array_distinct(slots).alias("slots"))
 
     def distinct_values(side: str) -> Column:
-        return F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s["kind"], s[side]))))
+        return F.size(F.array_distinct(F.col("slots")[side]))
 
     agree = F.least(distinct_values("old"), distinct_values("new")) >= min_consistent * F.size("slots")
     found = there.where(agree).groupBy("doc_id", "item_id").agg(F.sum("n").alias("n")).join(n_runs, "item_id")

@@ -164,6 +164,22 @@ def test_benchmark_copies_with_other_white_space(spark):
     assert {r.doc_id: r.found for r in got} == dict.fromkeys(range(4), 1.0)
 
 
+def test_benchmark_questions_with_other_first_names_and_prices(spark):
+    apples = "Tom has 5 apples. Tom buys 3 apples. Tom gives 2 apples to Ann. How many apples does Tom have?"
+    prices = "A pen costs $2.50 and a book costs $12.75, so how much do both of them cost together?"
+    people = "A town of 1,250,000 people grows by 12,500 people each year, so how many people live there after some time?"
+    changed = [
+        apples.replace("Tom", "Sam"),
+        prices.replace("2.50", "3").replace("12.75", "14"),
+        people.replace("1,250,000", "800").replace("12,500", "7.5"),
+        apples.replace("Tom has", "Sam has").replace("Tom buys", "Eve buys").replace("Tom gives", "Kim gives"),
+    ]
+    documents = spark.createDataFrame(list(enumerate(changed)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate([apples, prices, people])), "item_id long, text string")
+    got = find_benchmark_leaks(documents, items).collect()
+    assert {(r.doc_id, r.item_id): r.found for r in got} == {(i, i): 1.0 for i in range(3)}
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = hilbert_keys(cells, bits=3)
