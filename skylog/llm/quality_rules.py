@@ -85,19 +85,33 @@ def robust_estimates(measured: DataFrame, min_group: int = 100, steps: int = 4)
 
     ``measured`` has ``lang``, ``source`` and the statistics, and should be a stored table,
     as each step reads it. Sources with fewer than ``min_group`` documents of a language are
-    taken together. Returns ``(lang, source, centre, shape)``, with null estimates where even
-    those are fewer.
+    taken together. Where even those are fewer, all documents of the language count, and where
+    the language has fewer, all documents. Returns ``(lang, source, centre, shape)``; only
+    groups without any words have no row.
     """
     folder = new_folder(measured.sparkSession, "quality")
     known = measured.where("n_words > 0").select("lang", "source", _vector().alias("x"))
-    sizes = known.groupBy("lang", "source").count()
-    small = F.col("count") < min_group
-    usual = F.to_json(F.struct("lang", F.when(~small, F.struct("source")).alias("of")))
-    pooled = sizes.withColumn("usual", usual)
-    enough = pooled.groupBy("usual").agg((F.sum("count") >= min_group).alias("enough"))
-    groups = stored(pooled.join(enough, "usual").select("lang", "source", "usual", "enough"), folder, "groups")
+    sizes = known.groupBy("lang", "source").agg(F.count("*").alias("n"))
+    small = F.col("n") < min_group
+    pooled = F.coalesce(F.sum(F.when(small, F.col("n"))), F.lit(0)).alias("n_pooled")
+    langs = stored(sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), pooled), folder, "languages")
+    rare, lone = F.col("n_lang") < min_group, (F.col("n_pooled") > 0) & (F.col("n_pooled") < min_group)
+    any_rare = F.lit(not langs.where(rare).isEmpty())
+
+    def named(level: str, *columns: str) -> Column:
+        return F.to_json(F.struct(F.lit(level).alias("of"), *columns))
+
+    source, pool = named("source", "lang", "source"), named("small sources", "lang")
+    language, corpus = named("language", "lang"), named("corpus")
+    usual = F.when(~small, source).when(rare, corpus).when(lone, language).otherwise(pool)
+    # A document counts in the estimate of its own group and in every wider one that is used.
+    wider = F.array(F.when(lone & ~rare, language), F.when(any_rare, corpus))
+    counted = F.array_distinct(F.array_compact(F.concat(F.array(usual), wider)))
+    of_lang = F.broadcast(langs.withColumnRenamed("lang", "_lang"))
+    groups = sizes.join(of_lang, F.col("lang").eqNullSafe(F.col("_lang")))
+    groups = stored(groups.select("lang", "source", usual.alias("usual"), counted.alias("counted")), folder, "groups")
     same = known["lang"].eqNullSafe(groups["lang"]) & known["source"].eqNullSafe(groups["source"])
-    vectors = stored(known.join(groups.where("enough"), same).select("usual", "x"), folder, "vectors")
+    vectors = stored(known.join(groups, same).select(F.explode("counted").alias("usual"), "x"), folder, "vectors")
     medians = [F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(DIM)]
     start = np.diag(1 / np.square(USUAL_SPREAD)).ravel().tolist()
     estimates = vectors.groupBy("usual").agg(*medians).select(
@@ -116,7 +130,7 @@ def robust_estimates(measured: DataFrame, min_group: int = 100, steps: int = 4)
             _concentrated, "usual string, centre array<double>, shape array<double>"
         )
         estimates = stored(new, folder, f"step-{step}")
-    return groups.join(estimates, "usual", "left").select("lang", "source", "centre", "shape")
+    return groups.join(estimates, "usual").select("lang", "source", "centre", "shape")
 
 
 def judged(
@@ -126,8 +140,7 @@ def judged(
 
     ``base_failed``: fewer than ``min_words`` words, or more than the share ``max_repeated``
     of them in repeated runs. ``kept``: not that, and the squared distance from the usual is
-    at most ``max_distance`` (a normal vector exceeds 25 once in 20,000 times). Documents of
-    groups without estimates are judged by the simple limits alone.
+    at most ``max_distance`` (a normal vector exceeds 25 once in 20,000 times).
     """
     measured = measured.drop("base_failed", "kept")
     where = estimates.toDF("_lang", "_source", "_centre", "_shape")

@@ -132,3 +132,18 @@ def test_outliers_go_and_clean_documents_stay(spark):
     assert all(got[i].kept for i in range(400))
     assert not any(got[i].kept for i in got if i >= 1000)
     assert [i for i in sorted(got) if got[i].base_failed] == [2000, 2001, 2002]
+
+
+def test_outliers_of_small_groups_go(spark):
+    """A small source beside a large one, and a language with few documents."""
+    groups = [("en", "large", 300), ("en", "small", 30), ("fi", "small", 20), (None, None, 5)]
+    rows, junk = [], set()
+    for lang, source, n in groups:
+        rows += [(len(rows) + i, prose(len(rows) + i, 60 + i), lang, source) for i in range(n)]
+        # Made-up junk: every word ends in symbols.
+        junk.add(len(rows))
+        rows.append((len(rows), prose(len(rows), 80).replace(" ", "### "), lang, source))
+    measured = with_statistics(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).cache()
+    for own in (measured, measured.where("lang = 'fi'")):
+        got = judged(own, robust_estimates(own)).collect()
+        assert {r.doc_id for r in got if not r.kept} == junk & {r.doc_id for r in got}
