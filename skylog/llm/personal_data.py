@@ -98,14 +98,14 @@ def _further_spans(text: str, min_score: float) -> Iterator[Span]:
 
 def personal_spans(text: str | None, min_score: float = 0.6) -> list[Span]:
     """``(kind, start, end, score)`` of personal data in ``text``, in code points, by start
-    and then in the order of ``KINDS``. Spans of the base kinds may overlap each other; a
-    further one is left out where it overlaps any of them."""
+    and then in the order of ``KINDS``. Spans of the base kinds and accounts may overlap;
+    one that context words weigh is left out where it overlaps any of the base kinds."""
     if not text:
         return []
     found = list(_base_spans(text))
     taken = sorted((a, b) for _, a, b, _ in found)
     for span in _further_spans(text, min_score):
-        if not any(a < span[2] and span[1] < b for a, b in taken):
+        if span[0] not in WEIGHED or not any(a < span[2] and span[1] < b for a, b in taken):
             found.append(span)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

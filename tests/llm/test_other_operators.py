@@ -103,6 +103,7 @@ def test_personal_data():
     kinds = {
         "pay to GB82 WEST 1234 5698 7654 32 NOW": ["iban"],
         "pay to GB82 WEST 1234 5698 7654 33": [],
+        "pay to GB19NWBK00925430999126": ["iban", "card"],
         "call (555) 010-9999": ["local_phone"],
         "part (555) 010-9999": [],
         "her SSN is 123-45-6789": ["ssn"],
