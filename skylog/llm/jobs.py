@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylog.llm.chat_format import format_conversations, formatted_text, loss_text, read_turns
+from skylog.llm.collocations import collocations
 from skylog.llm.curve_packing import pack_along_curve
 from skylog.llm.decontamination import find_benchmark_leaks
 from skylog.llm.language_id import fit_language_filter, held_out, identify_languages
@@ -21,6 +22,7 @@ from skylog.llm.personal_data import BASE_KINDS, find_personal_data
 from skylog.llm.quality_rules import judged, robust_estimates, with_statistics
 from skylog.llm.simhash_dedup import near_duplicate_groups
 from skylog.llm.stored import new_folder, stored
+from skylog.llm.token_counts import count_tokens
 from skylog.llm.warc import archive_pages, new_archive_folder, page_of, read_archives
 from skylog.sources.tables import read_table
 
@@ -127,3 +129,16 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     document has too, and a digest of the rest."""
     kept = drop_repeated_passages(read_table(spark, base_dir, "documents"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, its bytes and tokens, and whether it is longer than 2048 tokens.
+    The vocabulary is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = count_tokens(read_table(spark, base_dir, "documents"), tokenizer, new_folder(spark, "token-cache"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language that occur 100 times or more."""
+    return collocations(read_table(spark, base_dir, "documents"), min_count=100, per_language=2000)
