@@ -23,7 +23,7 @@ from skylog.llm.stored import new_folder, stored
 from skylog.sources.catalog import TableCatalog
 
 TOGETHER = 500
-BROADCAST_DIGESTS = 1_000_000
+BROADCAST_DIGESTS = 100_000
 
 
 def tokenizer_version(path: str) -> str:
@@ -102,5 +102,5 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, cache_folder: str) -
     known.write_load(_encoded(wanted, tokenizer_path), table, known.load_name("counts"))
 
     # Concurrent calls may both have added a digest.
-    counts = known.read(table).join(digests.select("digest"), "digest", "left_semi").groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
+    counts = known.read(table).join(digests.select("digest").distinct(), "digest", "left_semi").groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return digests.join(stored(counts, folder, "counts"), "digest").select("doc_id", "n_bytes", "n_tokens")
