@@ -14,7 +14,7 @@ that navigates the binary form inside the JVM (no Python UDF, no re-parsing of t
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Nesting levels expanded below a streamed record before the job fails rather than lose
@@ -29,8 +29,9 @@ _ARRAY = "array<variant>"
 
 
 def parse_body(body: Column) -> Column:
-    """Strictly parsed JSON body (VARIANT). Malformed text, text after the first value and
-    repeated keys fail the job."""
+    """Strictly parsed JSON body (VARIANT). Malformed text and text after the first value
+    fail the job. Objects may repeat a key if the session's variants may
+    (:func:`accept_repeated_keys`)."""
     return _only_value(F.parse_json(_closed(body)), F.raise_error(F.lit("a response body is not one JSON value")))
 
 
@@ -39,19 +40,25 @@ def try_parse_body(body: Column) -> Column:
     return _only_value(F.try_parse_json(_closed(body)), F.lit(None))
 
 
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, in whose session JSON objects may from now on repeat a key; the last one counts."""
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def _closed(body: Column) -> Column:
     # The parser stops after a first value, so the body stands before a known last element:
-    # text after its value breaks the array or changes its elements.
+    # text after its value breaks the array or moves that element.
     return F.concat(F.lit("["), body, F.lit(f',"{BODY_END}"]'))
 
 
 def _only_value(closed: Column, otherwise: Column) -> Column:
-    def value(a: Column) -> Column:
-        whole = (F.size(a) == 2) & F.try_variant_get(F.get(a, 1), "$", "string").eqNullSafe(F.lit(BODY_END))
-        return F.when(a.isNull(), F.lit(None)).when(whole, F.get(a, 0)).otherwise(otherwise)
+    def value(v: Column) -> Column:
+        whole = F.try_variant_get(v, "$[1]", "string") == F.lit(BODY_END)
+        return F.when(v.isNull(), F.lit(None)).when(whole, F.try_variant_get(v, "$[0]", "variant")).otherwise(otherwise)
 
-    # The lambda reads the parsed array once.
-    return F.get(F.transform(F.array(as_array(closed)), value), 0)
+    # The lambda reads the parsed text once.
+    return F.get(F.transform(F.array(closed), value), 0)
 
 
 def is_object(v: Column) -> Column:

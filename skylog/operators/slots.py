@@ -44,21 +44,15 @@ def collapse_copies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def expand_copies(df: DataFrame, chunk: int = 65536) -> DataFrame:
     """Turn each row with ``copies = n`` back into n identical rows, dropping ``copies``.
 
-    A row standing for many copies is first cut into chunks of at most ``chunk`` copies,
-    which are spread over the cluster before being expanded, so one heavily repeated row
-    does not expand inside a single task.
+    A row is cut into chunks of at most ``chunk`` copies, which are spread over the cluster
+    before being expanded, so one heavily repeated row does not expand inside a single task.
     """
     cols = [c for c in df.columns if c != COPIES]
     chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.call_function("div", F.col(COPIES) - 1, F.lit(chunk)))))
     chunks = chunks.withColumn("_n", F.least(F.lit(chunk), F.col(COPIES) - F.col("_chunk") * F.lit(chunk)))
-    hot = F.col(COPIES) > F.lit(chunk)
-    # Hash on the chunk number and the row itself: deterministic on retry, and the chunks
-    # of one hot row land in different partitions.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.where(hot).repartition(parts, "_chunk", *cols)
-    local = chunks.where(~hot)
-    both = local.unionByName(spread)
-    return both.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(*cols)
+    # Hashing the row itself gives the same partitions when a task is run again.
+    spread = chunks.repartition("_chunk", *cols)
+    return spread.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(*cols)
 
 
 def payload_lookup(payloads: DataFrame, key: str, measures: dict[str, str], suffix: str) -> DataFrame:

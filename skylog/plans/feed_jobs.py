@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylog.operators.flatten import fit_to_schema
-from skylog.plans.history_load import QUARANTINE, bootstrap_all, bootstrap_entity, quarantine_failed, reports_frame
+from skylog.plans.history_load import QUARANTINE, bootstrap_all, bootstrap_entity, quarantine_failed, reports_frame, restored_records
 from skylog.plans.scheduled_runs import ANALYSES, KPI_TABLE, history_run, latest_run
+from skylog.plans.table_upkeep import refresh_tables
 from skylog.sources import feeds
 from skylog.sources.catalog import TableCatalog, new_run_folder
 from skylog.sources.landing import land_responses
@@ -49,6 +50,18 @@ LANDPAD_LOAD_REPORT = [
 ]
 
 
+# The keys of a launch record that restored records show, with their types.
+LAUNCH_RECORD = """
+    id string, name string, flight_number bigint, date_utc string, window bigint, success boolean, launchpad string,
+    payloads array<string>,
+    cores array<struct<core: string, flight: bigint, gridfins: boolean, legs: boolean, reused: boolean,
+        landing_attempt: boolean, landing_success: boolean, landing_type: string, landpad: string>>,
+    failures array<struct<time: bigint, altitude: bigint, reason: string>>,
+    fairings struct<reused: boolean, recovery_attempt: boolean, recovered: boolean, ships: array<string>>,
+    links struct<patch: struct<small: string, large: string>, webcast: string, flickr: struct<original: array<string>>>
+"""
+
+
 def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, base_dir, RESPONSES))
 
@@ -134,13 +147,20 @@ def scheduled_history_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return history_run(_new_catalog(spark), _docs(spark, base_dir))
 
 
+def restore_nested_launches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launch records rebuilt from a newly loaded launches table and the schema stored with it."""
+    catalog = _new_catalog(spark)
+    bootstrap_entity(catalog, _docs(spark, base_dir), "launches")
+    return restored_records(catalog, "launches", LAUNCH_RECORD)
+
+
 # -- incremental loads --------------------------------------------------------------------
 
 
 def _growing_catalog(spark: SparkSession, base_dir: str) -> TableCatalog:
-    """A new catalog in which the stored launch and payload tables can grow; the stored
-    files stay as they are."""
-    stored = {t: table_path(base_dir, s) for t, s in (("launches", "launch_rows"), ("payloads", "payload_rows"))}
+    """A new catalog in which the stored tables can grow; the stored files stay as they are."""
+    names = {"launches": "launch_rows", "payloads": "payload_rows", "launchpads": "launchpad_rows", "landpads": "landpad_rows"}
+    stored = {t: table_path(base_dir, s) for t, s in names.items()}
     return TableCatalog(spark, new_run_folder(spark, "skylog-catalog"), stored)
 
 
@@ -148,6 +168,13 @@ def _landed(base_dir: str) -> str:
     return stream_path(table_path(base_dir, RESPONSES))
 
 
+def _landed_in_order(spark: SparkSession, base_dir: str) -> str:
+    """The latest-launch responses landed in doc_id order, as snapshots need them."""
+    folder = new_run_folder(spark, "skylog-landing")
+    land_responses(read_table(spark, base_dir, RESPONSES).where(F.col("feed") == feeds.LATEST_LAUNCH_FEED), folder)
+    return folder
+
+
 def landed_response_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """The responses as landed for a stream: files in doc_id order, with each one's number."""
     return land_responses(read_table(spark, base_dir, RESPONSES), new_run_folder(spark, "skylog-landing"))
@@ -164,14 +191,14 @@ def incremental_launch_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def scheduled_latest_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest-mode run on the stored tables: ingest, KPI snapshots, then the yearly success
     rate."""
-    return latest_run(_growing_catalog(spark, base_dir), _landed(base_dir), new_run_folder(spark, "skylog-stream"))
+    return latest_run(_growing_catalog(spark, base_dir), _landed_in_order(spark, base_dir), new_run_folder(spark, "skylog-stream"))
 
 
 def kpi_snapshot_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The KPI snapshots that a latest-mode run on the stored tables appends: one per
     latest-launch response, named by its ``doc_id``."""
     catalog = _growing_catalog(spark, base_dir)
-    latest_run(catalog, _landed(base_dir), new_run_folder(spark, "skylog-stream"))
+    latest_run(catalog, _landed_in_order(spark, base_dir), new_run_folder(spark, "skylog-stream"))
     return catalog.read(KPI_TABLE)
 
 
@@ -180,11 +207,16 @@ def full_cycle_site_utilization(spark: SparkSession, base_dir: str) -> DataFrame
     tables it wrote."""
     catalog, analysis = _new_catalog(spark), ANALYSES["site_utilization"]
     history = history_run(catalog, _docs(spark, base_dir), analysis)
-    latest = latest_run(catalog, _landed(base_dir), new_run_folder(spark, "skylog-stream"), analysis)
+    latest = latest_run(catalog, _landed_in_order(spark, base_dir), new_run_folder(spark, "skylog-stream"), analysis)
     runs = [df.select(F.lit(mode).alias("run_mode"), "*") for mode, df in (("history", history), ("latest", latest))]
     return runs[0].unionByName(runs[1])
 
 
+def refresh_stored_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append to the four stored tables what the responses hold that is new or has changed."""
+    return refresh_tables(_growing_catalog(spark, base_dir), _docs(spark, base_dir))
+
+
 def flatten_structs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Launch records as typed structs widened to one column per nested leaf."""
     return feeds.launch_structs(_docs(spark, base_dir))

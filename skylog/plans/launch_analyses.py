@@ -21,6 +21,8 @@ Row-returning analyses expand copies only where they must return every row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ from skylog.operators.slots import (
     collapse_copies,
     ensure_slots,
     expand_copies,
+    join_slot,
     join_stats,
     payload_match_stats,
     two_slot_mass,
@@ -200,8 +203,7 @@ def launch_slot0_lookup(launches: DataFrame, payloads: DataFrame) -> DataFrame:
     """Each launch row with its first payload's name and mass (left lookup; unknown or NULL
     ids keep the row with NULLs, repeated payload ids repeat it)."""
     collapsed = collapse_copies(launches, ["id", "payloads_0"])
-    dim = payloads.select(F.col("id").alias("_pid"), F.col("name").alias("payload_name"), "mass_kg")
-    joined = collapsed.join(dim, collapsed["payloads_0"] == dim["_pid"], "left")
+    joined = join_slot(collapsed, payloads, "payloads_0", {"payload_name": "name", "mass_kg": "mass_kg"})
     return expand_copies(joined.select("id", "payloads_0", "payload_name", "mass_kg", COPIES))
 
 
@@ -288,31 +290,45 @@ def site_utilization_named(launches: DataFrame, payloads: DataFrame, launchpads:
 KPI_DELAY_COLUMN = "average_delay_between_scheduled_and_actual_launch_times_hours"
 
 
-def _kpi_parts(launches: DataFrame, payloads: DataFrame, keys: dict[str, Column]) -> DataFrame:
-    """Collapsed launch rows joined to slot-0 payload statistics, carrying the weights
-    that reproduce the multiplying slot-0 join."""
-    base = ensure_slots(launches, 1).select(
+def kpi_partial_sums(launches: DataFrame, keys: Mapping[str, Column] | None = None) -> DataFrame:
+    """Launch rows merged per launch and first payload (and ``keys``), with all that the KPI
+    measures take from them. Sums of different loads add up to those of the whole table."""
+    keys = keys or {}
+    rows = ensure_slots(launches, 1).select(
         *[c.alias(k) for k, c in keys.items()],
         "id",
         "payloads_0",
-        is_true("success").alias("_ok"),
+        is_true("success").cast("bigint").alias("_ok"),
         fractional_hours_between("static_fire_date_utc", "date_utc").alias("_delay"),
     )
-    collapsed = collapse_copies(base, [*keys, "id", "payloads_0", "_ok", "_delay"])
-    stats = payload_match_stats(payloads)
-    j = join_stats(collapsed, stats, "payloads_0", "0")
-    rows = F.col(COPIES) * F.coalesce(F.col("matches0"), F.lit(1))
+    return rows.groupBy(*keys, "id", "payloads_0").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum("_ok").alias("n_ok"),
+        F.sum("_delay").alias("delay_sum"),
+        F.count("_delay").alias("n_delays"),
+    )
+
+
+def _with_payloads(sums: DataFrame, payloads: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Partial sums as they are once each launch row has met its first payload's rows, which
+    repeat it."""
+    j = join_stats(sums, payload_match_stats(payloads), "payloads_0", "0")
+    matches = F.coalesce(F.col("matches0"), F.lit(1))
     return j.select(
         *keys,
         "id",
-        F.when(F.col("_ok"), rows).otherwise(F.lit(0)).alias("_ok_rows"),
-        (F.col(COPIES) * F.coalesce(F.col("msum0"), F.lit(0.0))).alias("_mass_sum"),
-        (F.col(COPIES) * F.coalesce(F.col("known0"), F.lit(0))).alias("_mass_n"),
-        F.when(F.col("_delay").isNotNull(), rows * F.col("_delay")).alias("_delay_sum"),
-        F.when(F.col("_delay").isNotNull(), rows).otherwise(F.lit(0)).alias("_delay_n"),
+        (F.col("n_ok") * matches).alias("_ok_rows"),
+        (F.col("n_rows") * F.coalesce(F.col("msum0"), F.lit(0.0))).alias("_mass_sum"),
+        (F.col("n_rows") * F.coalesce(F.col("known0"), F.lit(0))).alias("_mass_n"),
+        (F.col("delay_sum") * matches).alias("_delay_sum"),
+        (F.col("n_delays") * matches).alias("_delay_n"),
     )
 
 
+def _kpi_parts(launches: DataFrame, payloads: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
+    return _with_payloads(kpi_partial_sums(launches, keys), payloads, list(keys))
+
+
 def _kpi_measures() -> list[Column]:
     return [
         F.count_distinct("id").alias("total_launches"),
@@ -340,17 +356,18 @@ def kpi_summary(launches: DataFrame, payloads: DataFrame) -> DataFrame:
 KPI_SUMS = ["total_launches", "_ok_rows", "_mass_sum", "_mass_n", "_delay_sum", "_delay_n"]
 
 
-def kpi_snapshots(launches: DataFrame, payloads: DataFrame, records: DataFrame) -> DataFrame:
-    """The KPI summary after each of ``records`` was added to ``launches``, in the order of
+def kpi_snapshots(stored: DataFrame, payloads: DataFrame, records: DataFrame) -> DataFrame:
+    """The KPI summary after each of ``records`` was added to a launch table, in the order of
     their ``doc_id``: one row per record, with its ``doc_id`` first.
 
-    The launch table is summed up once; every record then adds its own part to a running
-    total. A launch counts with its first record unless the table already has it.
+    ``stored`` has the table's partial sums (:func:`kpi_partial_sums`); every record then adds
+    its own part to a running total. A launch counts with its first record unless the table
+    already has it.
     """
     sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in KPI_SUMS[1:]]
-    start = _kpi_parts(launches, payloads, {}).agg(F.count_distinct("id").alias(KPI_SUMS[0]), *sums).first()
+    start = _with_payloads(stored, payloads).agg(F.count_distinct("id").alias(KPI_SUMS[0]), *sums).first()
     first_seen = records.where("id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    new = first_seen.join(launches.select("id").distinct(), "id", "left_anti")
+    new = first_seen.join(stored.select("id"), "id", "left_anti")
     own = _kpi_parts(records, payloads, {"doc_id": F.col("doc_id")}).withColumn(KPI_SUMS[0], F.lit(0))
     parts = own.unionByName(new.withColumn(KPI_SUMS[0], F.lit(1)), allowMissingColumns=True)
     added = parts.groupBy("doc_id").agg(F.sum(KPI_SUMS[0]).alias(KPI_SUMS[0]), *sums)

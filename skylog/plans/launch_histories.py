@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylog.functions.times import parse_utc_text
+from skylog.operators.ranking import with_previous
 from skylog.operators.slots import join_slot
+from skylog.sources.catalog import written_once
 
 STATE = ["date_utc", "success", "upcoming"]
 
@@ -43,19 +45,22 @@ def core_turnaround(launches: DataFrame) -> DataFrame:
 def launch_state_history(launches: DataFrame) -> DataFrame:
     """Per launch, each period in which date, outcome and upcoming flag stayed the same.
 
-    Rows of one load with the same state collapse before the ordering, which then has at most
-    one row per load and state of a launch.
+    Rows of one load with the same state collapse before the ordering, and only rows that
+    changed something are numbered: a launch that is polled all the time still has few.
     """
     polled = launches.groupBy("id", "insert_time", *STATE).agg(F.count("*").alias("n"))
-    in_order = Window.partitionBy("id").orderBy("insert_time", *STATE)
-    before = F.lag(F.struct(*STATE)).over(in_order)
-    begins = before.isNull() | ~before.eqNullSafe(F.struct(*STATE))
-    numbered = polled.withColumn("begins", begins.cast("bigint")).withColumn("state_no", F.sum("begins").over(in_order))
-    states = numbered.groupBy("id", "state_no", *STATE).agg(
-        F.min("insert_time").alias("valid_from"), F.sum("n").alias("row_count")
+    polled = written_once(polled, "polled-states")
+    looked = with_previous(polled, "id", "insert_time", STATE, STATE, weight="n")
+    begins = looked.where(F.col("previous").isNull() | ~F.col("previous").eqNullSafe(F.struct(*STATE)))
+    in_order = Window.partitionBy("id").orderBy("earlier")
+    return begins.select(
+        "id",
+        F.row_number().over(in_order).cast("bigint").alias("state_no"),
+        *STATE,
+        F.col("insert_time").alias("valid_from"),
+        F.lead("insert_time").over(in_order).alias("valid_to"),
+        (F.coalesce(F.lead("earlier").over(in_order), "total") - F.col("earlier")).alias("row_count"),
     )
-    valid_to = F.lead("valid_from").over(Window.partitionBy("id").orderBy("state_no"))
-    return states.select("id", "state_no", *STATE, "valid_from", valid_to.alias("valid_to"), "row_count")
 
 
 def _newest_value(table: DataFrame, column: str) -> DataFrame:
@@ -87,3 +92,55 @@ def launch_manifest(launches: DataFrame, payloads: DataFrame, launchpads: DataFr
         F.coalesce("mass", F.lit(0.0)).cast("double").alias("total_mass_kg"),
         F.coalesce(F.col("n") - F.col("known"), F.lit(0)).cast("bigint").alias("unknown_masses"),
     )
+
+
+def launch_window_conflicts(launches: DataFrame) -> DataFrame:
+    """Launches whose launch windows overlap at the same launchpad, and with how many others.
+
+    A window overlaps all windows that start by its end but those that ended before its start,
+    so two running counts per launchpad answer it without comparing pairs. They are taken day by
+    day, as a launchpad may have most of the launches.
+    """
+    dated = newest_rows(launches).where("launchpad IS NOT NULL AND date_utc IS NOT NULL AND date_precision = 'hour'")
+    start = F.unix_micros(parse_utc_text("date_utc"))
+    length = F.greatest(F.coalesce("window_col", F.lit(0)), F.lit(0)) * F.lit(1_000_000)
+    windows = written_once(dated.select("id", "launchpad", start.alias("start"), (start + length).alias("end")), "launch-windows")
+    # At one instant, windows start before others end: both ends belong to a window.
+    edges = windows.select("id", "launchpad", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(0).alias("ends")), F.struct(F.col("end").alias("at"), F.lit(1).alias("ends"))
+    )))
+    edges = edges.withColumn("day", F.call_function("div", "at", F.lit(86_400_000_000)))
+    counts = [F.sum(1 - F.col("ends")), F.sum("ends")]
+    days = edges.groupBy("launchpad", "day").agg(counts[0].alias("started"), counts[1].alias("ended"))
+    before = Window.partitionBy("launchpad").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("launchpad", "day", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("started", "ended")])
+    so_far = Window.partitionBy("launchpad", "day").orderBy("at", "ends").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = edges.select("id", "launchpad", "day", "ends", counts[0].over(so_far).alias("s"), counts[1].over(so_far).alias("e"))
+    # Of each window: what had started by its end, less what had ended before its start.
+    met = F.when(F.col("ends") == 1, F.col("started") + F.col("s")).otherwise(-F.col("ended") - F.col("e"))
+    conflicts = counted.join(days, ["launchpad", "day"]).groupBy("id").agg((F.sum(met) - 1).alias("conflicts")).where("conflicts > 0")
+    return windows.join(conflicts, "id").select(
+        "id", "launchpad", F.timestamp_micros("start").alias("window_start"), F.timestamp_micros("end").alias("window_end"), "conflicts"
+    )
+
+
+def rideshare_partners(launches: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Every pair of customers with launches in common, how many, and the latest one's time.
+
+    Pairs are formed within a launch, which has two customers per payload slot at most.
+    """
+    newest = newest_rows(launches)
+    slots = F.array(*[c for c in launches.columns if c.startswith("payloads_")])
+    carried = newest.select("id", "date_utc", F.explode(F.array_distinct(F.filter(slots, lambda p: p.isNotNull()))).alias("payload"))
+    customers = ["customers_0", "customers_1"]
+    booked = payloads.groupBy("id").agg(F.max(F.struct("insert_time", *customers)).alias("newest")).select("id", "newest.*")
+    carried = join_slot(carried, booked, "payload", {c: c for c in customers})
+    named = carried.select("id", "date_utc", F.explode(F.array(*customers)).alias("customer")).where("customer IS NOT NULL")
+    aboard = named.groupBy("id", "date_utc").agg(F.sort_array(F.collect_set("customer")).alias("aboard"))
+
+    def with_later(a, i):
+        return F.transform(F.slice("aboard", i + 2, F.size("aboard")), lambda b: F.struct(a.alias("customer_a"), b.alias("customer_b")))
+
+    pairs = aboard.select("date_utc", F.inline(F.flatten(F.transform("aboard", with_later))))
+    shared = pairs.groupBy("customer_a", "customer_b").agg(F.count("*").alias("shared_launches"), F.max("date_utc").alias("last"))
+    return shared.select("customer_a", "customer_b", "shared_launches", parse_utc_text("last").alias("last_shared"))

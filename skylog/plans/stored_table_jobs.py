@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skylog.plans import launch_analyses as la
-from skylog.plans import launch_histories
+from skylog.plans import launch_histories, table_upkeep
+from skylog.sources.catalog import TableCatalog, new_run_folder
 from skylog.sources.tables import read_table
 
 LAUNCHES = "launch_rows"
@@ -135,3 +136,19 @@ def launch_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def launch_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return launch_histories.launch_manifest(*[_t(spark, base_dir, t) for t in (LAUNCHES, PAYLOADS, LAUNCHPADS, LANDPADS)])
+
+
+def launch_window_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return launch_histories.launch_window_conflicts(_t(spark, base_dir, LAUNCHES))
+
+
+def rideshare_partners(spark: SparkSession, base_dir: str) -> DataFrame:
+    return launch_histories.rideshare_partners(_t(spark, base_dir, LAUNCHES), _t(spark, base_dir, PAYLOADS))
+
+
+def repair_retried_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the four stored tables without retried copies to a new catalog; returns each
+    load's rows before and after."""
+    catalog = TableCatalog(spark, new_run_folder(spark, "skylog-repaired"))
+    tables = {name: _t(spark, base_dir, name) for name in (LAUNCHES, PAYLOADS, LAUNCHPADS, LANDPADS)}
+    return table_upkeep.repair_retried_loads(catalog, tables)

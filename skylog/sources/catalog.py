@@ -1,9 +1,9 @@
 """A folder of append-only tables.
 
-A table is a directory under the catalog root; each load writes its own sub-directory
-(``<root>/<table>/<load>/part-*.parquet``), so appending never touches earlier loads and a
-load that is written again (a replayed streaming micro-batch) replaces only its own files.
-A table exists once one of its loads has committed (Spark's ``_SUCCESS`` marker).
+A table is a Parquet folder partitioned by load (``<root>/<table>/load_id=<load>/``), which any
+Spark session can read as it is. Appending never touches earlier loads, and a load that is
+written again (a replayed streaming micro-batch) replaces only its own partition. A table
+exists once it has a load.
 
 Paths go through Hadoop's FileSystem API, so the root may be on any file system Spark
 can write to (HDFS, object stores, local disk in tests).
@@ -17,6 +17,11 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOAD = "load_id"
+# The load that holds the rows a table had before it grew in a catalog.
+STORED = "stored"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,8 +63,6 @@ class TableCatalog:
     place; what is appended to them goes under the root.
     """
 
-    SUCCESS = "_SUCCESS"
-
     def __init__(self, spark: SparkSession, root: str, stored: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -69,42 +72,52 @@ class TableCatalog:
         return posixpath.join(self.root, table)
 
     def load_path(self, table: str, load: str) -> str:
-        return posixpath.join(self.table_path(table), load)
+        return posixpath.join(self.table_path(table), f"{LOAD}={load}")
 
     def exists(self, table: str) -> bool:
-        """True for a stored table, and once at least one load of ``table`` has committed."""
+        """True for a stored table, and once ``table`` has a load."""
         return table in self.stored or bool(self.loads(table))
 
     def loads(self, table: str) -> list[str]:
-        """Names of the committed loads of ``table``, sorted; empty when it has none."""
+        """Names of the loads that ``table`` got in this catalog, sorted."""
         jvm = self.spark.sparkContext._jvm
-        markers = jvm.org.apache.hadoop.fs.Path(self.load_path(table, "*"), self.SUCCESS)
-        fs = markers.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return sorted(m.getPath().getParent().getName() for m in fs.globStatus(markers) or [])
-
-    def read_loads(self, table: str, loads: list[str]) -> DataFrame:
-        """The given committed loads of ``table`` as one DataFrame."""
-        if not loads:
-            raise ValueError(f"no loads of table {table!r} given")
-        return self.spark.read.parquet(*[self.load_path(table, ld) for ld in loads])
-
-    def read(self, table: str, without: str | None = None) -> DataFrame:
-        """All rows of ``table`` but those of the load ``without``. Fails when there is no
-        such table."""
-        paths = [self.load_path(table, ld) for ld in self.loads(table) if ld != without]
+        # A load that is still being written has only a temporary folder.
+        files = jvm.org.apache.hadoop.fs.Path(self.load_path(table, "*"), "part-*")
+        fs = files.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted({f.getPath().getParent().getName().split("=", 1)[1] for f in fs.globStatus(files) or []})
+
+    def read_with_loads(self, table: str) -> DataFrame:
+        """All rows of ``table`` with the load of each in a last column ``load_id``; only the
+        partitions that a filter on it names are read. Fails when there is no such table."""
+        parts = []
         if table in self.stored:
-            paths.insert(0, self.stored[table])
-        if not paths:
+            parts.append(self.spark.read.parquet(self.stored[table]).withColumn(LOAD, F.lit(STORED)))
+        if self.loads(table):
+            grown = self.spark.read.parquet(self.table_path(table))
+            parts.append(grown.withColumn(LOAD, F.col(LOAD).cast("string")))
+        if not parts:
             raise FileNotFoundError(f"table {table!r} does not exist under {self.root}")
-        return self.spark.read.parquet(*paths)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def read(self, table: str) -> DataFrame:
+        """All rows of ``table``. Fails when there is no such table."""
+        return self.read_with_loads(table).drop(LOAD)
 
     def write_load(self, df: DataFrame, table: str, load: str) -> str:
         """Write ``df`` as load ``load`` of ``table``, replacing an earlier write of the same
         load (and nothing else). Returns the load's path."""
+        self.write_loads(df.withColumn(LOAD, F.lit(load)), table)
         path = self.load_path(table, load)
-        df.write.mode("overwrite").parquet(path)
+        if load not in self.loads(table):  # a load without rows still has its columns
+            df.limit(0).write.mode("overwrite").parquet(path)
         return path
 
+    def write_loads(self, df: DataFrame, table: str) -> None:
+        """Write each row of ``df`` to the load that its ``load_id`` names, replacing earlier
+        writes of these loads (and nothing else)."""
+        dynamic = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        dynamic.partitionBy(LOAD).parquet(self.table_path(table))
+
     @staticmethod
     def load_name(kind: str) -> str:
         """A new, unique load name."""

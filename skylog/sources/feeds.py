@@ -16,7 +16,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylog.functions.json_leaves import body_records, is_container, is_object, key_count, parse_body, string_field, try_parse_body
+from skylog.functions.json_leaves import (
+    accept_repeated_keys,
+    body_records,
+    is_container,
+    is_object,
+    key_count,
+    parse_body,
+    string_field,
+    try_parse_body,
+)
 from skylog.operators.flatten import (
     RESERVED_RENAMES,
     array_length,
@@ -43,7 +52,7 @@ def response_records(docs: DataFrame, feeds: Sequence[str] | None = None, keep:
     """One row per record of every status 200 response: ``doc_id``, ``feed``, ``pos``
     (zero-based position in a top-level array, 0 for a single-object body), ``record``
     (VARIANT) and the response columns in ``keep``. Malformed JSON fails the job."""
-    ok = ok_responses(docs, feeds)
+    ok = accept_repeated_keys(ok_responses(docs, feeds))
     cols = list(dict.fromkeys(["doc_id", "feed", *keep]))
     # The parsed body is its own projection so that it is computed once per response.
     parsed = ok.select(*cols, parse_body(F.col("body")).alias("_v"))
@@ -74,7 +83,7 @@ def body_kind(body) -> F.Column:
 
 def failed_responses(docs: DataFrame) -> DataFrame:
     """Every response whose status is not 200, with what its body holds; repeats kept."""
-    bad = docs.where(F.col("http_status").isNull() | (F.col("http_status") != F.lit(OK_STATUS)))
+    bad = accept_repeated_keys(docs).where(F.col("http_status").isNull() | (F.col("http_status") != F.lit(OK_STATUS)))
     return bad.select("doc_id", "feed", "url", "http_status", "fetched_at", body_kind(F.col("body")).alias("body_kind"))
 
 
@@ -88,7 +97,7 @@ def fetch_summary(docs: DataFrame) -> DataFrame:
     counts the distinct ids.
     """
     ok = F.col("http_status") == F.lit(OK_STATUS)
-    parsed = docs.select(
+    parsed = accept_repeated_keys(docs).select(
         "feed",
         F.coalesce(ok, F.lit(False)).alias("_ok"),
         F.when(ok, parse_body(F.col("body"))).alias("_v"),

@@ -270,6 +270,21 @@ def test_replayed_snapshots_replace_their_own(spark, tmp_path):
     assert_same_rows(catalog.read(KPI_TABLE).drop("insert_time").collect(), before)
 
 
+def test_small_batches_and_stored_sums(spark, tmp_path):
+    docs, results = read_table(spark, data_dir("sf0.001"), "feed_docs"), []
+    land_responses(docs, str(tmp_path / "landing"), per_file=4)
+    for name, files in (("one", 1000), ("many", 2)):
+        catalog = _catalog(spark, "sf0.001", str(tmp_path / name))
+        snapshots = lambda batch, load: snapshot_batch(catalog, batch, load, "launches", "payloads")
+        batches = ingest_latest(spark, str(tmp_path / "landing"), catalog, str(tmp_path / name / "ckpt"), "launches", snapshots, files)
+        results.append([catalog.read(t).drop("insert_time").collect() for t in ("launches", KPI_TABLE)])
+        # Each batch sums up the load before it, and nothing twice.
+        assert catalog.loads("launches_kpi_sums") == sorted(["stored", *catalog.loads("launches")[:-1]])
+    assert batches > 1
+    for one, many in zip(*results, strict=True):
+        assert_same_rows(one, many)
+
+
 def test_runs_take_any_analysis(spark, tmp_path):
     catalog = TableCatalog(spark, str(tmp_path / "catalog"))
     docs = read_table(spark, data_dir("sf0.001"), "feed_docs")
