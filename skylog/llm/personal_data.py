@@ -8,7 +8,9 @@ look like a national phone or social-security number count when a word nearby sa
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -69,7 +71,7 @@ def _digits(text: str) -> str:
 def _base_spans(text: str) -> Iterator[Span]:
     yield from (("email", a, b, 1.0) for a, b in emails(text))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             yield "ip", m.start(), m.end(), 1.0
     for m in CARD.finditer(text):
         digits = _digits(m[0])
@@ -104,8 +106,10 @@ def personal_spans(text: str | None, min_score: float = 0.6) -> list[Span]:
         return []
     found = list(_base_spans(text))
     taken = sorted((a, b) for _, a, b, _ in found)
+    starts, furthest = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
     for span in _further_spans(text, min_score):
-        if span[0] not in WEIGHED or not any(a < span[2] and span[1] < b for a, b in taken):
+        # Of the base spans that start before this one ends, the furthest reaches into it or none.
+        if span[0] not in WEIGHED or furthest[bisect_left(starts, span[2])] <= span[1]:
             found.append(span)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -4,7 +4,8 @@ import gzip
 import hashlib
 import os
 import re
-from collections import defaultdict
+import time
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -117,6 +118,18 @@ def test_personal_data_takes_linear_time(text):
     assert len(personal_data.personal_spans(text)) <= len(text)
 
 
+def test_long_numbers_and_many_spans():
+    zeros = "0" * 5_000
+    text = f"{zeros}9.1.1.1 {zeros}999.1.1.1 1.{zeros}.1.1"
+    assert [x[:3] for x in personal_data.personal_spans(text)] == [("ip", 0, 5_007), ("ip", 10_018, 15_024)]
+    # Made-up cards and phone numbers: each number that a word speaks for is compared with all cards.
+    many = "4111 1111 1111 1111, call 555-010-1234; " * 50_000
+    started = time.perf_counter()
+    kinds = Counter(x[0] for x in personal_data.personal_spans(many))
+    assert kinds == {"card": 50_000, "local_phone": 50_000}
+    assert time.perf_counter() - started < 60
+
+
 def test_languages(spark):
     """Two invented languages with different syllables; a third of the rows is held out."""
     drawn = np.random.default_rng(2)
