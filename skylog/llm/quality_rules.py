@@ -22,8 +22,9 @@ from skylog.llm.text_statistics import text_statistics
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 # Spread that a statistic has in short clean texts anyway, for: log of the mean word length,
-# symbols per character, shares of repeated lines and of repeated words.
-USUAL_SPREAD = [0.1, 0.02, 0.15, 0.15]
+# symbols per character, shares of repeated lines and of repeated words. Most texts have no
+# symbols or repeats at all, which alone would make any of them an outlier.
+USUAL_SPREAD = [0.03, 0.01, 0.15, 0.15]
 CORE = 0.75
 # Makes the covariance of a normal distribution's inner 75 % that of the whole (4 dimensions).
 CORE_SCALE = 1.486
@@ -65,6 +66,10 @@ def _distance(x: str, centre: str, shape: str) -> Column:
     return sum(((1 if i == j else 2) * F.col(shape)[DIM * i + j] * off[i] * off[j] for i, j in PAIRS), F.lit(0.0))
 
 
+def _inverse(spread: np.ndarray) -> list[float]:
+    return np.linalg.inv(spread.reshape(DIM, DIM) + np.diag(np.square(USUAL_SPREAD))).ravel().tolist()
+
+
 def _concentrated(rings: pd.DataFrame) -> pd.DataFrame:
     """New estimates of one group from sums over rings of equal distance: the inner rings
     that together hold the core share of its documents."""
@@ -75,43 +80,45 @@ def _concentrated(rings: pd.DataFrame) -> pd.DataFrame:
     centre = inner[[f"s{i}" for i in range(DIM)]].to_numpy().sum(axis=0) / n
     spread = np.empty((DIM, DIM))
     for i, j in PAIRS:
-        spread[i, j] = spread[j, i] = inner[f"p{i}{j}"].sum() / n - centre[i] * centre[j]
-    shape = np.linalg.inv(CORE_SCALE * spread + np.diag(np.square(USUAL_SPREAD)))
-    return pd.DataFrame({"usual": [rings["usual"].iloc[0]], "centre": [centre.tolist()], "shape": [shape.ravel().tolist()]})
+        spread[i, j] = spread[j, i] = CORE_SCALE * (inner[f"p{i}{j}"].sum() / n - centre[i] * centre[j])
+    found = {"usual": rings["usual"].iloc[0], "n": counts.sum(), "centre": centre.tolist(), "spread": spread.ravel().tolist()}
+    return pd.DataFrame([found | {"shape": _inverse(spread)}])
+
+
+def _blended(own: DataFrame, wider: DataFrame, prior: int) -> DataFrame:
+    """``own`` estimates, each drawn towards that of its ``wider`` group as if ``prior`` more
+    documents lay there."""
+    wider = wider.select(F.col("usual").alias("wider"), F.col("centre").alias("_centre"), F.col("spread").alias("_spread"))
+
+    def drawn(column: str) -> Column:
+        return F.zip_with(column, f"_{column}", lambda a, b: (F.col("n") * a + prior * b) / (F.col("n") + prior)).alias(column)
 
+    kept = [c for c in own.columns if c not in ("wider", "centre", "spread")]
+    return own.join(wider, "wider").select(*kept, drawn("centre"), drawn("spread"))
 
-def robust_estimates(measured: DataFrame, min_group: int = 100, steps: int = 4) -> DataFrame:
+
+def _inverted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.assign(shape=[_inverse(np.array(s)) for s in batch["spread"]]).drop(columns="spread")
+
+
+def robust_estimates(measured: DataFrame, prior: int = 100, steps: int = 4) -> DataFrame:
     """Where the documents of each language and source usually lie.
 
     ``measured`` has ``lang``, ``source`` and the statistics, and should be a stored table,
-    as each step reads it. Sources with fewer than ``min_group`` documents of a language are
-    taken together. Where even those are fewer, all documents of the language count, and where
-    the language has fewer, all documents. Returns ``(lang, source, centre, shape)``; only
+    as each step reads it. Each group's estimate is blended with that of its language, and that
+    with the whole corpus's, which count like ``prior`` documents: small groups follow the wider
+    ones, large ones speak for themselves. Returns ``(lang, source, centre, shape)``; only
     groups without any words have no row.
     """
     folder = new_folder(measured.sparkSession, "quality")
     known = measured.where("n_words > 0").select("lang", "source", _vector().alias("x"))
-    sizes = known.groupBy("lang", "source").agg(F.count("*").alias("n"))
-    small = F.col("n") < min_group
-    pooled = F.coalesce(F.sum(F.when(small, F.col("n"))), F.lit(0)).alias("n_pooled")
-    langs = stored(sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), pooled), folder, "languages")
-    rare, lone = F.col("n_lang") < min_group, (F.col("n_pooled") > 0) & (F.col("n_pooled") < min_group)
-    any_rare = F.lit(not langs.where(rare).isEmpty())
 
     def named(level: str, *columns: str) -> Column:
         return F.to_json(F.struct(F.lit(level).alias("of"), *columns))
 
-    source, pool = named("source", "lang", "source"), named("small sources", "lang")
-    language, corpus = named("language", "lang"), named("corpus")
-    usual = F.when(~small, source).when(rare, corpus).when(lone, language).otherwise(pool)
-    # A document counts in the estimate of its own group and in every wider one that is used.
-    wider = F.array(F.when(lone & ~rare, language), F.when(any_rare, corpus))
-    counted = F.array_distinct(F.array_compact(F.concat(F.array(usual), wider)))
-    of_lang = F.broadcast(langs.withColumnRenamed("lang", "_lang"))
-    groups = sizes.join(of_lang, F.col("lang").eqNullSafe(F.col("_lang")))
-    groups = stored(groups.select("lang", "source", usual.alias("usual"), counted.alias("counted")), folder, "groups")
-    same = known["lang"].eqNullSafe(groups["lang"]) & known["source"].eqNullSafe(groups["source"])
-    vectors = stored(known.join(groups, same).select(F.explode("counted").alias("usual"), "x"), folder, "vectors")
+    source, language, corpus = named("source", "lang", "source"), named("language", "lang"), named("corpus")
+    vectors = stored(known.select(F.explode(F.array(source, language, corpus)).alias("usual"), "x"), folder, "vectors")
     medians = [F.percentile_approx(F.col("x")[i], 0.5).alias(f"m{i}") for i in range(DIM)]
     start = np.diag(1 / np.square(USUAL_SPREAD)).ravel().tolist()
     estimates = vectors.groupBy("usual").agg(*medians).select(
@@ -124,13 +131,21 @@ def robust_estimates(measured: DataFrame, min_group: int = 100, steps: int = 4)
     products = [F.sum(F.col("x")[i] * F.col("x")[j]).alias(f"p{i}{j}") for i, j in PAIRS]
     for step in range(steps):
         ring = F.floor(20 * F.log(_distance("x", "centre", "shape") + F.lit(1e-3)))
-        rings = vectors.join(estimates, "usual").groupBy("usual", ring.alias("ring"))
+        rings = vectors.join(estimates.select("usual", "centre", "shape"), "usual").groupBy("usual", ring.alias("ring"))
         rings = rings.agg(F.count("*").alias("n"), *sums, *products)
         new = rings.groupBy("usual").applyInPandas(
-            _concentrated, "usual string, centre array<double>, shape array<double>"
+            _concentrated, "usual string, n long, centre array<double>, spread array<double>, shape array<double>"
         )
         estimates = stored(new, folder, f"step-{step}")
-    return groups.join(estimates, "usual").select("lang", "source", "centre", "shape")
+
+    found = estimates.drop("shape")
+    groups = known.select("lang", "source", source.alias("usual"), language.alias("wider")).distinct()
+    languages = known.select(language.alias("usual"), corpus.alias("wider")).distinct()
+    languages = _blended(languages.join(found, "usual"), found, prior)
+    blended = _blended(groups.join(found, "usual"), languages, prior).select("lang", "source", "centre", "spread")
+    types = {f.name: f.dataType.simpleString() for f in measured.schema}
+    schema = f"lang {types['lang']}, source {types['source']}, centre array<double>, shape array<double>"
+    return blended.mapInPandas(_inverted, schema)
 
 
 def judged(
