@@ -29,12 +29,8 @@ from skylog.sources.tables import read_table
 
 def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, how many lines it has, how many of them ten or more documents share,
-    and a digest of the text without those. The table's files arrive in four batches."""
-    documents = read_table(spark, base_dir, "documents")
-    files = sorted(documents.inputFiles())
-    step = -(-len(files) // 4)
-    batches = [spark.read.schema(documents.schema).parquet(*files[i : i + step]) for i in range(0, len(files), step)]
-    kept = drop_common_lines(documents.select("doc_id", "text"), min_docs=10, batches=batches)
+    and a digest of the text without those."""
+    kept = drop_common_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"), min_docs=10)
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 

@@ -17,7 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylog.llm.stored import new_folder
+from skylog.llm.stored import new_folder, stored
+
+BATCHES = 4
+BROADCAST_LINES = 100_000
+SPREAD = 32
 
 
 def line_hashes(text: bytes | None) -> list[bytes | None]:
@@ -116,13 +120,28 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
+def _in_batches(documents: DataFrame) -> list[DataFrame]:
+    """``documents`` in ``BATCHES`` parts by a hash of their ids, whatever files they lie in."""
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(BATCHES))
+    return [documents.where(part == i) for i in range(BATCHES)]
+
+
+def _with_common(hashes: DataFrame, common: DataFrame) -> DataFrame:
+    """The rows of ``hashes`` whose line is in ``common``. A line may be in most documents, so
+    few common lines go to every task, and many are dealt to ``SPREAD`` tasks each."""
+    if common.count() <= BROADCAST_LINES:
+        return hashes.join(F.broadcast(common), "line")
+    spread = common.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return hashes.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")).join(spread, ["line", "part"])
+
+
 def drop_common_lines(
     documents: DataFrame, min_docs: int = 10, batches: Iterable[DataFrame] | None = None
 ) -> DataFrame:
     """Drop from every document the lines whose key is found in ``min_docs`` documents or more.
 
     ``batches`` may give the same documents in parts, as they arrived; by default they are
-    one batch. Returns all columns of ``documents`` with the kept lines as ``text``, joined
+    split by a hash of their ids. Returns all columns of ``documents`` with the kept lines as ``text``, joined
     by newlines, and adds ``n_lines`` (before dropping) and ``n_dropped``.
 
     Every row counts as a document, repeated rows and ids included. A null text is one
@@ -132,13 +151,14 @@ def drop_common_lines(
     spark = documents.sparkSession
     documents = documents.drop("n_lines", "n_dropped", "_dropped")
     runs = LineRuns(spark, new_folder(spark, "line-runs"), min_docs)
-    for batch in batches or [documents]:
+    for batch in batches or _in_batches(documents):
         runs.add(batch)
     # Only the hashes meet the common lines; each text moves once, to the hashes it loses.
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    hashes = texts.mapInArrow(_hashes_by_document, "doc_id long, line binary")
+    common = stored(runs.common_lines(), new_folder(spark, "common-lines"), "lines")
     dropped = (
-        texts.mapInArrow(_hashes_by_document, "doc_id long, line binary")
-        .join(runs.common_lines(), "line")
+        _with_common(hashes, common)
         .groupBy(F.col("doc_id").alias("_doc_id"))
         .agg(F.collect_set("line").alias("_dropped"))
     )

@@ -31,6 +31,14 @@ def test_common_lines(documents):
     assert dropped == 12 == sum(r.n_dropped for r in got.values())
 
 
+def test_table_in_one_file_and_many_common_lines(spark, documents, tmp_path, monkeypatch):
+    path = f"{tmp_path}/one file"
+    documents.coalesce(1).write.parquet(path)
+    want = sorted(map(str, drop_common_lines(documents, min_docs=4).collect()))
+    monkeypatch.setattr("skylog.llm.line_dedup.BROADCAST_LINES", 0)
+    assert sorted(map(str, drop_common_lines(spark.read.parquet(path), min_docs=4).collect())) == want
+
+
 def test_lines_common_only_over_several_batches(spark, documents, tmp_path):
     batches = [documents.where(f"doc_id % 6 = {i}") for i in range(6)]
     one = {(r.doc_id, r.text) for r in drop_common_lines(documents, 10).collect()}
