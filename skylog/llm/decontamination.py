@@ -11,6 +11,7 @@ same old one stood. Everything is DataFrame expressions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,18 +68,35 @@ def _is_slot(word: Column) -> Column:
     return word.isin(NAME, NUMBER, UNIT)
 
 
+def covered_words(places: Column, size: Column) -> Column:
+    """How many words the runs of ``size`` words at ``places`` cover together."""
+
+    def longer(seen: Column, at: Column) -> Column:
+        again = F.greatest(seen["end"] - at, F.lit(0))
+        return F.struct((seen["n"] + size - again).alias("n"), (at + size).alias("end"))
+
+    return F.aggregate(F.sort_array(places), F.struct(F.lit(0).alias("n"), F.lit(0).alias("end")), longer, lambda seen: seen["n"])
+
+
 def find_benchmark_leaks(
-    documents: DataFrame, benchmark: DataFrame, run_words: int = 8, min_found: float = 0.5, min_consistent: float = 0.75
+    documents: DataFrame,
+    benchmark: DataFrame,
+    run_words: int = 8,
+    min_found: float = 0.5,
+    min_consistent: float = 0.75,
+    min_words: int = 5,
 ) -> DataFrame:
     """Pairs ``(doc_id, item_id, found)`` of documents and the benchmark items they hold.
 
-    ``found`` is the share of the item's runs of ``run_words`` template words that the
-    document has in places where the slots agree; pairs from ``min_found`` on are returned.
-    Slots agree if at least the share ``min_consistent`` of old and new values belong to one
-    partner each. Runs with fewer than half of their words outside slots do not count.
+    ``found`` is the share of the item's words that lie in runs of ``run_words`` template words
+    which the document has too, in places where the slots agree; pairs from ``min_found`` on are
+    returned. An item with fewer words is one run. Slots agree if at least the share
+    ``min_consistent`` of old and new values belong to one partner each. Runs with fewer than
+    half of their words outside slots do not count.
 
-    Null or empty texts and items shorter than a run match nothing. Rows with the same doc_id
-    are one document, and so are those without any.
+    Null or empty texts match nothing, and neither do items of fewer than ``min_words`` words,
+    which are common phrases. Rows with the same doc_id are one document, and so are those
+    without any.
     """
     folder = new_folder(documents.sparkSession, "decontamination")
     items = benchmark.where("text is not null").select("item_id", marked_words(F.col("text")).alias("words")).distinct()
@@ -86,22 +104,35 @@ def find_benchmark_leaks(
     # Copies are often written in one case, where no word looks like a name.
     templates = F.array("template", template(plain(F.col("words"))))
     variants = items.select("item_id", F.explode(templates).alias("template"))
-    item_runs = variants.select("item_id", F.posexplode(runs(F.col("template"), run_words)).alias("item_at", "run"))
-    item_runs = item_runs.select("item_id", "item_at", F.explode(readings(F.col("run"), lambda r: r)).alias("run")).distinct()
+    n_words = F.size(F.split("template", " "))
+    variants = variants.where(n_words >= min_words).withColumn("size", F.least(n_words, F.lit(run_words)))
+    places = F.when(F.col("size") < run_words, F.array("template")).otherwise(runs(F.col("template"), run_words))
+    item_runs = variants.select("item_id", "size", F.posexplode(places).alias("item_at", "run"))
+    item_runs = item_runs.select("item_id", "size", "item_at", F.explode(readings(F.col("run"), lambda r: r)).alias("run")).distinct()
     literal = F.size(F.filter(F.split("run", " "), lambda w: ~_is_slot(w)))
-    item_runs = item_runs.where(literal >= run_words / 2).select("item_id", "item_at", F.xxhash64("run").alias("run"))
+    item_runs = item_runs.where(literal >= F.col("size") / 2).select("item_id", "size", "item_at", F.xxhash64("run").alias("run"))
     item_runs = stored(item_runs, folder, "item-runs")
-    n_runs = item_runs.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_runs"))
+    whole = item_runs.groupBy("item_id").agg(F.collect_set("item_at").alias("places"), F.max("size").alias("size"))
+    whole = whole.select("item_id", covered_words(F.col("places"), F.col("size")).alias("n_words"))
+
+    def runs_of(size: int) -> DataFrame:
+        own = documents.select("doc_id", F.posexplode(runs(template(marked_words(F.col("text"))), size)).alias("at", "run"))
+        return own.select("doc_id", "at", F.explode(readings(F.col("run"), F.xxhash64)).alias("run"))
 
-    own = documents.select("doc_id", F.posexplode(runs(template(marked_words(F.col("text"))), run_words)).alias("at", "run"))
-    own = own.select("doc_id", "at", F.explode(readings(F.col("run"), F.xxhash64)).alias("run"))
+    # Texts are cut into shorter runs only if there are items as short as that.
+    sizes = [r["size"] for r in item_runs.select("size").distinct().collect()]
+    own = reduce(DataFrame.unionByName, map(runs_of, sizes or [run_words]))
     few = item_runs.count() <= BROADCAST_RUNS
     met = own.join(F.broadcast(item_runs) if few else item_runs, "run")
     # All runs of one copy have the same shift between document and item.
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     copies = met.groupBy("doc_id", "item_id", shift).agg(
-        F.size(F.collect_set("item_at")).alias("n"), F.min("item_at").alias("first"), (F.max("item_at") + run_words).alias("last")
+        F.collect_set("item_at").alias("places"),
+        F.max("size").alias("size"),
+        F.min("item_at").alias("first"),
+        F.max(F.col("item_at") + F.col("size")).alias("last"),
     )
+    copies = copies.withColumn("n", covered_words(F.col("places"), F.col("size"))).drop("places", "size")
     copies = stored(copies, folder, "copies")
 
     texts = documents.select(F.col("doc_id").alias("_doc_id"), "text")
@@ -129,6 +160,6 @@ def find_benchmark_leaks(
         return F.size(F.array_distinct(F.col("slots")[side]))
 
     agree = F.least(distinct_values("old"), distinct_values("new")) >= min_consistent * F.size("slots")
-    found = there.where(agree).groupBy("doc_id", "item_id").agg(F.sum("n").alias("n")).join(n_runs, "item_id")
-    share = F.least(F.lit(1.0), F.col("n") / F.col("n_runs"))
+    found = there.where(agree).groupBy("doc_id", "item_id").agg(F.sum("n").alias("n")).join(whole, "item_id")
+    share = F.least(F.lit(1.0), F.col("n") / F.col("n_words"))
     return found.select("doc_id", "item_id", share.alias("found")).where(F.col("found") >= min_found)

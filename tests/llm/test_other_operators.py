@@ -194,6 +194,22 @@ def test_benchmark_questions_with_other_first_names_and_prices(spark):
     assert {(r.doc_id, r.item_id): r.found for r in got} == {(i, i): 1.0 for i in range(3)}
 
 
+def test_short_and_edited_benchmark_questions(spark):
+    short = "Which river flows through Vienna today?"
+    long = "Some people walk along the river every single morning because the air there is cool and very clean"
+    items = spark.createDataFrame([(1, short), (2, long), (3, "the river"), (4, "5 7 9 11 13 15")], "item_id long, text string")
+    texts = {
+        0: f"{prose(60, 30)} {short} {prose(61, 30)}",
+        1: f"{prose(62, 30)} {long.replace('morning', 'evening')} {prose(63, 30)}",
+        2: "Which river flows through here? Some people walk along the river. 5 7 9 11 13 15",
+        3: f"{prose(64, 90)} the river",
+    }
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.found for r in find_benchmark_leaks(documents, items).collect()}
+    assert set(got) == {(0, 1), (1, 2)}
+    assert got[0, 1] == 1 and 0.9 < got[1, 2] < 1
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = hilbert_keys(cells, bits=3)
