@@ -133,12 +133,6 @@ class FlatColumn:
     jpaths: tuple[str, ...]
 
 
-def collect_flat_schema(schema: DataFrame) -> list[FlatColumn]:
-    """The rows of an :func:`infer_flat_schema` result for one group, ordered by path."""
-    rows = schema.select("path", "column_type", "jpaths").orderBy("path").collect()
-    return [FlatColumn(r["path"], r["column_type"], tuple(r["jpaths"])) for r in rows]
-
-
 def leaf_value(record: Column, jpath: str, type_name: str) -> Column:
     """The scalar at ``jpath`` cast to ``type_name``; NULL when the path is missing, holds
     JSON null or holds an object or array. A value the type cannot hold fails the job."""

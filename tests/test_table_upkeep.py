@@ -5,16 +5,17 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 import feed_reference as ref
 from compare import assert_same_rows
 from test_loads import dt_round, flat
 from testdata import data_dir
+from skylog.operators.ranking import with_previous
 from skylog.plans import feed_jobs as fj
 from skylog.plans.history_load import bootstrap_entity, restored_records, stored_schema
 from skylog.plans.table_upkeep import FEEDS, refresh_tables, repair_retried_loads
 from skylog.sources.catalog import TableCatalog
+from skylog.sources.feeds import failed_responses, json_records
 from skylog.sources.tables import read_table, table_path
 from skylog.streaming.latest_ingest import RESPONSE_SCHEMA
 
@@ -142,17 +143,14 @@ def test_restored_keys_with_underscores(spark, tmp_path):
 
 
 def test_body_with_repeated_keys_is_json(spark):
+    # Made-up bodies: a repeated key, two values, and a record whose id comes twice.
     rows = [(1, "payloads", "u", None, 500, '{"a": 1, "a": 2}'), (2, "payloads", "u", None, 500, '{"a": 1} {"b": 2}'), (3, "payloads", "u", None, 200, '{"id": "x", "id": "y"}')]
     docs = spark.createDataFrame(rows, RESPONSE_SCHEMA)
-    from skylog.sources.feeds import failed_responses, json_records
-
     assert {r.doc_id: r.body_kind for r in failed_responses(docs).collect()} == {1: "json", 2: "text"}
     assert [(r.record_id, r.key_count) for r in json_records(docs).collect()] == [("y", 1)]
 
 
 def test_history_of_a_key_across_days(spark):
-    from skylog.operators.ranking import with_previous
-
     base = dt.datetime(2025, 3, 1)
     rows = [("hot", base + dt.timedelta(hours=7 * i), i % 3, i) for i in range(200)] + [("one", base, 0, 0), (None, base, 1, 1)]
     df = spark.createDataFrame(rows, "key string, time timestamp, n long, value long").repartition(4)
