@@ -194,12 +194,21 @@ def observed_depth(records, record: str) -> int:
     return type_nesting(text)
 
 
-def checked_leaves(leaves: Column, remaining: Column, max_depth: int = DEFAULT_MAX_DEPTH) -> Column:
-    """``leaves`` with the record's own path as ''. Containers still ``remaining``
-    (nesting deeper than ``max_depth``) or two leaves with the same flat path fail the job."""
+def checked_leaves(
+    leaves: Column, remaining: Column, max_depth: int = DEFAULT_MAX_DEPTH, mark_deeper: bool = False
+) -> Column:
+    """``leaves`` with the record's own path as ''. Two leaves with the same flat path fail the
+    job. So do containers still ``remaining`` (nesting deeper than ``max_depth``), unless they
+    are only to be marked: then one leaf with a NULL path stands for the whole record."""
     paths = F.transform(leaves, lambda x: F.coalesce(x["path"], F.lit("")))
+    nothing = F.lit(None).cast("string")
+    deeper = (
+        F.array(_node(nothing, nothing, F.lit(None).cast("variant")))
+        if mark_deeper
+        else F.raise_error(F.lit(f"record nests deeper than {max_depth} levels"))
+    )
     return (
-        F.when(F.size(remaining) > 0, F.raise_error(F.lit(f"record nests deeper than {max_depth} levels")))
+        F.when(F.size(remaining) > 0, deeper)
         .when(
             F.size(F.array_distinct(paths)) < F.size(paths),
             F.raise_error(F.lit("two leaves of one record flatten to the same path")),
@@ -209,12 +218,18 @@ def checked_leaves(leaves: Column, remaining: Column, max_depth: int = DEFAULT_M
 
 
 def with_leaf_array(
-    df, record: str, out: str, max_depth: int = DEFAULT_MAX_DEPTH, top_renames: dict[str, str] | None = None
+    df,
+    record: str,
+    out: str,
+    max_depth: int = DEFAULT_MAX_DEPTH,
+    top_renames: dict[str, str] | None = None,
+    mark_deeper: bool = False,
 ):
     """``df`` plus column ``out``: the scalar leaves of the VARIANT column ``record`` as
     ``array<struct<path, jpath, node>>``. Empty objects and arrays vanish, JSON null is a
     leaf, a scalar record is one leaf with path ''. ``top_renames`` renames keys of the
     record's top level in the flat path (the JSON path keeps the key as written).
+    ``mark_deeper`` is that of :func:`checked_leaves`.
 
     Level by level, the still-open containers are replaced by their children; the
     scalars found at a level are set aside and never touched again, so a level with
@@ -241,7 +256,7 @@ def with_leaf_array(
         )
         done.append(done_col)
     leaves = F.concat(*[F.col(c) for c in done])
-    return cur.select(*keep, checked_leaves(leaves, F.col(open_col), max_depth).alias(out))
+    return cur.select(*keep, checked_leaves(leaves, F.col(open_col), max_depth, mark_deeper).alias(out))
 
 
 # ----------------------------------------------------------------------------------------

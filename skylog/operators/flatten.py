@@ -46,12 +46,17 @@ def record_leaves(
     keep: Sequence[str] = (),
     top_renames: dict[str, str] | None = None,
     max_depth: int | None = None,
+    expected_depth: int | None = None,
 ) -> DataFrame:
     """One row per scalar leaf: the ``keep`` columns, ``path``, ``jpath`` (a JSON path
-    that reaches the leaf) and ``node`` (the leaf as VARIANT)."""
-    with_leaves = with_leaf_array(
-        records.select(*keep, record), record, "_leaves", levels_needed(records, record, max_depth), top_renames
-    )
+    that reaches the leaf) and ``node`` (the leaf as VARIANT).
+
+    Finding out how deep the records nest takes a pass over them. With ``expected_depth``
+    there is none: records are opened that many levels below their own, and one that nests
+    deeper is a single row with a NULL ``path``."""
+    mark = expected_depth is not None
+    levels = expected_depth if mark else levels_needed(records, record, max_depth)
+    with_leaves = with_leaf_array(records.select(*keep, record), record, "_leaves", levels, top_renames, mark)
     exploded = with_leaves.select(*keep, F.explode("_leaves").alias("_l"))
     return exploded.select(*keep, F.col("_l.path").alias("path"), F.col("_l.jpath").alias("jpath"), F.col("_l.node").alias("node"))
 

@@ -109,24 +109,21 @@ def two_slot_mass(
 
 def payload_match_stats(payloads: DataFrame, key: str = "id", mass: str = "mass_kg") -> DataFrame:
     """One row per payload id: how many payload rows carry it (``matches``), how many of
-    them have a known mass (``known_masses``) and the sum of the known masses
-    (``mass_sum``). Joining on this instead of the payload rows gives the same sums and
-    counts as the multiplying join, with an N:1 join."""
-    return payloads.groupBy(F.col(key).alias("_pid")).agg(
+    them have a known mass (``known``) and the sum of the known masses (``msum``). Joining on
+    this instead of the payload rows gives the same sums and counts as the multiplying join,
+    with an N:1 join.
+
+    Rows are grouped by the keys that :func:`join_stats` joins on, so the payload table is
+    shuffled once, for the grouping, however many slots are then looked up in the result."""
+    return payloads.groupBy(F.col(key).alias("_pid"), F.length(key).alias("_length")).agg(
         F.count(F.lit(1)).alias("matches"),
-        F.count(mass).alias("known_masses"),
-        F.sum(mass).alias("mass_sum"),
+        F.count(mass).alias("known"),
+        F.sum(mass).alias("msum"),
     )
 
 
 def join_stats(df: DataFrame, stats: DataFrame, slot: str, suffix: str) -> DataFrame:
     """Left-join per-id payload stats to one slot; columns get ``suffix``."""
-    s = stats.select(
-        F.col("_pid").alias(f"_pid{suffix}"),
-        F.col("matches").alias(f"matches{suffix}"),
-        F.col("known_masses").alias(f"known{suffix}"),
-        F.col("mass_sum").alias(f"msum{suffix}"),
-    )
-    return df.join(
-        s, (df[slot] == s[f"_pid{suffix}"]) & (_spread(df, slot) == F.length(s[f"_pid{suffix}"])), "left"
-    ).drop(f"_pid{suffix}")
+    s = stats.select(*[F.col(c).alias(f"{c}{suffix}") for c in stats.columns])
+    keys = [f"_pid{suffix}", f"_length{suffix}"]
+    return df.join(s, (df[slot] == s[keys[0]]) & (_spread(df, slot) == s[keys[1]]), "left").drop(*keys)

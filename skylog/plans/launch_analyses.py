@@ -250,7 +250,8 @@ def _weighted_two_slot(launches: DataFrame, payloads: DataFrame, keys: list[str]
     and the sum of their two-slot masses (``_mass``), without materialising the join."""
     launches = ensure_slots(launches, 2)
     collapsed = collapse_copies(launches, [*keys, "payloads_0", "payloads_1"])
-    stats = payload_match_stats(payloads)
+    # Both slots take the same columns, so that they share one computation of the statistics.
+    stats = payload_match_stats(payloads).select("_pid", "_length", "matches", "msum")
     j = join_stats(collapsed, stats, "payloads_0", "0")
     j = join_stats(j, stats, "payloads_1", "1")
     k0 = F.coalesce(F.col("matches0"), F.lit(1))

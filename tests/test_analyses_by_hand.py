@@ -67,6 +67,20 @@ def test_site_utilization(launches, payloads):
     assert_same_rows(la.site_utilization(launches, payloads).collect(), want, rel=1e-6)
 
 
+def test_both_slots_share_one_reading_of_the_payloads(spark, launches, payloads, tmp_path):
+    payloads.write.parquet(f"{tmp_path}/payloads")
+    stored = spark.read.parquet(f"{tmp_path}/payloads")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = la.site_utilization(launches, stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_kpi_summary(spark, launches, payloads):
     got = la.kpi_summary(launches, payloads).drop("insert_time").collect()
     assert_same_rows(got, [(8, 5, 641.75, 18.125)])

@@ -115,6 +115,20 @@ def test_bootstrap_loads_keys_with_both_quotes(spark, tmp_path):
     assert got == [{"id": "a", name: 1, "window_col": None}, {"id": "b", name: None, "window_col": 2}]
 
 
+def test_bootstrap_of_flat_and_deep_feeds(spark, tmp_path):
+    # Made-up feeds: one nests deeper than most, with a scalar where another record nests.
+    deep = [{"id": "a", "x": {"y": [{"z": {"u": {"v": {"w": 1}}}}]}}, {"id": "b", "x": 2.5}]
+    rows = [(1, "launches", 200, json.dumps(deep)), (2, "payloads", 200, '[{"id": "p", "m": {"kg": 3}}]')]
+    docs = spark.createDataFrame(rows, "doc_id long, feed string, http_status int, body string")
+    docs = docs.selectExpr("*", "'http://feed' AS url", "timestamp '2026-01-01' AS fetched_at")
+    catalog = TableCatalog(spark, str(tmp_path / "tables"))
+    bootstrap_all(catalog, docs, ["launches", "payloads"])
+    got = {t: [r.asDict() for r in catalog.read(t).drop("insert_time").orderBy("id").collect()] for t in ("launches", "payloads")}
+    long = "x_y_0_z_u_v_w"
+    assert got["launches"] == [{"id": "a", "x": None, long: 1}, {"id": "b", "x": 2.5, long: None}]
+    assert got["payloads"] == [{"id": "p", "m_kg": 3}]
+
+
 def expected_aligned(folder):
     schema = pq.read_schema(os.path.join(data_dir(folder), "launch_rows.parquet"))
     cols = [(f.name, str(f.type)) for f in schema if f.name != "insert_time"]
