@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before i
 returns a DataFrame; all but the last return the columns of ``documents``. ``run`` writes
 every stage's result to a new folder under the session's shared folder and reads it back,
 so a failure repeats at most one stage's tasks.
+
+An empty table stays empty in every stage, and any other columns of ``documents`` are carried
+along, whatever their names. A null language or source is a group of its own.
 """
 
 from __future__ import annotations
@@ -37,7 +40,8 @@ def _restored(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules. Null and empty texts have too few words and
+    go; repeated rows and rows without a ``doc_id`` are each judged like any other."""
     measured = with_statistics(_carried(docs))
     light = with_statistics(docs.select("text", "lang", "source")).drop("text")
     light = stored(light, new_folder(spark, "statistics"), "documents")
@@ -45,25 +49,38 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share; ``n_chars`` follows the text."""
+    """Drop lines that ten or more documents share; ``n_chars`` follows the text.
+
+    Every row stays, if need be with an empty text, which a null one becomes. Each row counts
+    as a document, repeated ones included."""
     return _restored(drop_common_lines(_carried(docs), min_docs=10), docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null, empty and blank texts are copies of each other. Ids are taken to be unique: rows
+    without one stay, and so do all rows that share a group's smallest id."""
     groups = near_duplicate_groups(docs, shingle_words=3, max_bits=2)
     copies = groups.where("doc_id > component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a benchmark item.
+
+    Null and empty texts hold none. All rows with the id of such a document go; rows without an
+    id are told apart by their texts."""
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    leaks = find_benchmark_leaks(docs.select(key.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaked = leaks.select(F.col("doc_id").alias("_leaked")).distinct()
+    return docs.join(leaked, key == leaked["_leaked"], "left_anti").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into 4096-token sequences, similar ones next to each other."""
+    """Pack the documents into 4096-token sequences, similar ones next to each other.
+
+    A null or empty text is packed as its end token alone; repeated rows are each packed."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_along_curve(docs, tokenizer, sequence_tokens=4096, end_id=2)
 
