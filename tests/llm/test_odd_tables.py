@@ -4,6 +4,7 @@ rows and columns whose names clash with its own."""
 import os
 
 import pytest
+from invented import prose
 
 import corpus_pipeline
 from skylog.llm.curve_packing import pack_along_curve
@@ -50,6 +51,12 @@ def test_stage(number, spark, odd_documents, no_documents, tmp_path):
     assert got.count() == (3 if number == 0 else 4)
 
 
+def test_benchmark_items_in_rows_without_an_id(spark, odd_documents, tmp_path):
+    spark.createDataFrame([(1, prose(200, 60))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = corpus_pipeline.decontamination(spark, odd_documents, str(tmp_path))
+    assert sorted((str(r.doc_id), r.text is None) for r in got.collect()) == [("3", False), ("3", False), ("None", True)]
+
+
 def test_pipeline(spark, documents, tmp_path):
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     item = documents.where("doc_id = 10").selectExpr("doc_id AS item_id", "text")
