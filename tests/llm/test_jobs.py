@@ -1,4 +1,5 @@
-"""Every column that the jobs return, against plain recomputations of the same invented tables."""
+"""What the jobs return, against plain recomputations of the same invented tables. Verdicts and
+scores that have no plain recomputation are held to their bounds."""
 
 import hashlib
 import os
@@ -199,4 +200,4 @@ def test_chat_digests(spark):
 
 def test_benchmark_leaks(spark, tables):
     found = jobs.benchmark_leaks(spark, tables).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(11, 7)}
+    assert {(r.doc_id, r.item_id, r.found) for r in found} == {(11, 7, 1.0)}
