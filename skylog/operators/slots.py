@@ -107,21 +107,26 @@ def two_slot_mass(
     return base.withColumn(total, summed.cast("double")).select(*out_cols, total)
 
 
-def payload_match_stats(payloads: DataFrame, key: str = "id", mass: str = "mass_kg") -> DataFrame:
+def payload_match_stats(payloads: DataFrame, key: str = "id", mass: str = "mass_kg", keep: Sequence[str] = ()) -> DataFrame:
     """One row per payload id: how many payload rows carry it (``matches``), how many of
     them have a known mass (``known``) and the sum of the known masses (``msum``). Joining on
     this instead of the payload rows gives the same sums and counts as the multiplying join,
-    with an N:1 join.
+    with an N:1 join. With the columns ``keep`` there is one row per id and their values.
 
     Rows are grouped by the keys that :func:`join_stats` joins on, so the payload table is
     shuffled once, for the grouping, however many slots are then looked up in the result."""
-    return payloads.groupBy(F.col(key).alias("_pid"), F.length(key).alias("_length")).agg(
+    return payloads.groupBy(*keep, F.col(key).alias("_pid"), F.length(key).alias("_length")).agg(
         F.count(F.lit(1)).alias("matches"),
         F.count(mass).alias("known"),
         F.sum(mass).alias("msum"),
     )
 
 
+def merged_match_stats(parts: DataFrame) -> DataFrame:
+    """The :func:`payload_match_stats` of a whole table from those of its parts."""
+    return parts.groupBy("_pid", "_length").agg(*[F.sum(c).alias(c) for c in ("matches", "known", "msum")])
+
+
 def join_stats(df: DataFrame, stats: DataFrame, slot: str, suffix: str) -> DataFrame:
     """Left-join per-id payload stats to one slot; columns get ``suffix``."""
     s = stats.select(*[F.col(c).alias(f"{c}{suffix}") for c in stats.columns])

@@ -41,6 +41,7 @@ from skylog.operators.slots import (
     expand_copies,
     join_slot,
     join_stats,
+    merged_match_stats,
     payload_match_stats,
     two_slot_mass,
 )
@@ -310,10 +311,10 @@ def kpi_partial_sums(launches: DataFrame, keys: Mapping[str, Column] | None = No
     )
 
 
-def _with_payloads(sums: DataFrame, payloads: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def _with_payloads(sums: DataFrame, stats: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Partial sums as they are once each launch row has met its first payload's rows, which
-    repeat it."""
-    j = join_stats(sums, payload_match_stats(payloads), "payloads_0", "0")
+    repeat it. ``stats`` are the payload table's match stats."""
+    j = join_stats(sums, stats, "payloads_0", "0")
     matches = F.coalesce(F.col("matches0"), F.lit(1))
     return j.select(
         *keys,
@@ -327,7 +328,7 @@ def _with_payloads(sums: DataFrame, payloads: DataFrame, keys: Sequence[str] = (
 
 
 def _kpi_parts(launches: DataFrame, payloads: DataFrame, keys: Mapping[str, Column]) -> DataFrame:
-    return _with_payloads(kpi_partial_sums(launches, keys), payloads, list(keys))
+    return _with_payloads(kpi_partial_sums(launches, keys), payload_match_stats(payloads), list(keys))
 
 
 def _kpi_measures() -> list[Column]:
@@ -357,22 +358,39 @@ def kpi_summary(launches: DataFrame, payloads: DataFrame) -> DataFrame:
 KPI_SUMS = ["total_launches", "_ok_rows", "_mass_sum", "_mass_n", "_delay_sum", "_delay_n"]
 
 
-def kpi_snapshots(stored: DataFrame, payloads: DataFrame, records: DataFrame) -> DataFrame:
-    """The KPI summary after each of ``records`` was added to a launch table, in the order of
-    their ``doc_id``: one row per record, with its ``doc_id`` first.
+def kpi_totals(stored: DataFrame, payload_parts: DataFrame) -> dict[str, float]:
+    """``KPI_SUMS`` of a launch table, from its partial sums (:func:`kpi_partial_sums`) and the
+    match stats of the payload table's parts."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in KPI_SUMS[1:]]
+    joined = _with_payloads(stored, merged_match_stats(payload_parts))
+    return joined.agg(F.count_distinct("id").alias(KPI_SUMS[0]), *sums).first().asDict()
+
+
+def kpi_additions(records: DataFrame, stored_ids: DataFrame, payload_parts: DataFrame) -> DataFrame:
+    """What each of ``records`` adds to ``KPI_SUMS``, by its ``doc_id``.
 
-    ``stored`` has the table's partial sums (:func:`kpi_partial_sums`); every record then adds
-    its own part to a running total. A launch counts with its first record unless the table
-    already has it.
+    A launch counts with its first record unless it is among ``stored_ids``. The ids and the
+    payload table's match stats are first cut down to those that the records name, so few
+    records need no shuffle of either.
     """
-    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in KPI_SUMS[1:]]
-    start = _with_payloads(stored, payloads).agg(F.count_distinct("id").alias(KPI_SUMS[0]), *sums).first()
-    first_seen = records.where("id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
-    new = first_seen.join(stored.select("id"), "id", "left_anti")
-    own = _kpi_parts(records, payloads, {"doc_id": F.col("doc_id")}).withColumn(KPI_SUMS[0], F.lit(0))
-    parts = own.unionByName(new.withColumn(KPI_SUMS[0], F.lit(1)), allowMissingColumns=True)
-    added = parts.groupBy("doc_id").agg(F.sum(KPI_SUMS[0]).alias(KPI_SUMS[0]), *sums)
-    running = running_sums(written_once(added, "kpi-parts"), "doc_id", KPI_SUMS)
+    own = written_once(kpi_partial_sums(records, {"doc_id": F.col("doc_id")}), "kpi-records")
+    known = stored_ids.select("id").join(own.select("id"), "id", "left_semi").distinct()
+    first_seen = own.where("id is not null").groupBy("id").agg(F.min("doc_id").alias("doc_id"))
+    new = first_seen.join(known, "id", "left_anti").withColumn(KPI_SUMS[0], F.lit(1))
+    named = payload_parts.join(own.select(F.col("payloads_0").alias("_pid")), "_pid", "left_semi")
+    met = _with_payloads(own, merged_match_stats(named), ["doc_id"]).withColumn(KPI_SUMS[0], F.lit(0))
+    parts = met.unionByName(new, allowMissingColumns=True)
+    return parts.groupBy("doc_id").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in KPI_SUMS])
+
+
+def kpi_snapshots(start: Mapping[str, float], added: DataFrame) -> DataFrame:
+    """The KPI summary after each record was added to a launch table, in the order of their
+    ``doc_id``: one row per record, with its ``doc_id`` first.
+
+    ``start`` has the table's totals (:func:`kpi_totals`), to which every record adds its own
+    part (:func:`kpi_additions`). ``added`` is read more than once.
+    """
+    running = running_sums(added, "doc_id", KPI_SUMS)
     n, ok, mass, mass_n, delay, delay_n = [F.col(c) + F.lit(start[c]) for c in KPI_SUMS]
     return running.select(
         "doc_id",

@@ -294,11 +294,31 @@ def test_small_batches_and_stored_sums(spark, tmp_path):
         results.append([catalog.read(t).drop("insert_time").collect() for t in ("launches", KPI_TABLE)])
         # Each batch sums up the load before it, and nothing twice.
         assert catalog.loads("launches_kpi_sums") == sorted(["stored", *catalog.loads("launches")[:-1]])
+        assert catalog.loads("payloads_match_sums") == ["stored"]
+        assert catalog.loads("launches_kpi_totals") == catalog.loads("launches")
     assert batches > 1
     for one, many in zip(*results, strict=True):
         assert_same_rows(one, many)
 
 
+def test_next_batch_starts_from_the_totals_of_the_last(spark, tmp_path, monkeypatch):
+    merged, kpi_totals = [], la.kpi_totals
+    monkeypatch.setattr(la, "kpi_totals", lambda *sums: merged.append(1) or kpi_totals(*sums))
+    docs, catalog = read_table(spark, data_dir("sf0.001"), "feed_docs"), _catalog(spark, "sf0.001", str(tmp_path))
+    cuts = docs.approxQuantile("doc_id", [0.3, 0.6], 0.0)
+    parts = [docs.where(F.col("doc_id") <= cuts[0]), docs.where(F.col("doc_id").between(cuts[0] + 1, cuts[1])), docs.where(F.col("doc_id") > cuts[1])]
+
+    def run(part):
+        _land(part, str(tmp_path), str(len(os.listdir(tmp_path / "landing")) if (tmp_path / "landing").exists() else 0))
+        latest_run(catalog, str(tmp_path / "landing" / "*"), str(tmp_path / "ckpt"))
+        return len(merged)
+
+    assert [run(parts[0]), run(parts[1])] == [1, 1]
+    # Payloads that come in between change the masses of all launches.
+    catalog.write_load(catalog.read("payloads"), "payloads", "again")
+    assert run(parts[2]) == 2
+
+
 def test_runs_take_any_analysis(spark, tmp_path):
     catalog = TableCatalog(spark, str(tmp_path / "catalog"))
     docs = read_table(spark, data_dir("sf0.001"), "feed_docs")
