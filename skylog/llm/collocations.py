@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ KINDS = np.zeros(256, np.uint8)
 KINDS[list(b" \t")] = BLANK
 KINDS[list(b".,;:!?\n\x0b\x0c\r")] = PIECE_END
 CHUNK_WORDS = 60
-BATCH_BYTES = 32 << 20
+PORTION_BYTES = 2 << 20
 FILTER_BITS = 1 << 26
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -66,8 +67,20 @@ def _language(documents: DataFrame) -> Column:
     return F.coalesce(F.col("lang").cast("string"), F.lit("und"))
 
 
-def _parsed(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+def _portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """All rows in turn, with about ``PORTION_BYTES`` of ``column`` at a time.
+
+    Splitting takes some fifty bytes of memory for each byte of text.
+    """
     for batch in batches:
+        lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(lengths) // PORTION_BYTES, prepend=-1))
+        for start, stop in pairwise([*starts.tolist(), batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
+def _parsed(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
+    for batch in _portions(batches, "text"):
         split = SplitTexts([t or b"" for t in batch.column("text").to_pylist()])
         n = len(split.codes)
         if not n:
@@ -100,18 +113,6 @@ def parse(documents: DataFrame, longest: int) -> DataFrame:
     return chunks.groupBy("lang", "chunk", "n_own").agg(F.count("*").alias("times"))
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of about ``BATCH_BYTES``, in which more phrases repeat."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(b.nbytes for b in waiting) >= BATCH_BYTES:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _buckets(langs: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
     """The place of each phrase in a filter, from the hashes of its language and words."""
     mixed = langs
@@ -134,7 +135,7 @@ def _counted(batches: Iterator[pa.RecordBatch], sizes: range, filters: list[Broa
 
     ``filters[k]`` holds the frequent phrases of ``k + 1`` words.
     """
-    for batch in _gathered(batches):
+    for batch in _portions(batches, "chunk"):
         split = SplitTexts(batch.column("chunk").to_pylist())
         if not len(split.codes):
             continue

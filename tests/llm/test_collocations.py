@@ -2,12 +2,14 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from invented import DOCUMENTS, LOWER, document
 
-from skylog.llm.collocations import collocations
+from skylog.llm.collocations import _counted, _parsed, collocations
 
 WORDS = ["a", "B", "cé", "de", "the", "NEW", "york", "of", "is", "ß"]
 
@@ -68,3 +70,27 @@ def test_counts_beyond_64_bits(spark):
 
 def test_no_documents(no_documents):
     assert collocations(no_documents).collect() == []
+
+
+def peak_memory(parts):
+    tracemalloc.start()
+    for _ in parts:
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_memory_does_not_grow_with_the_batch():
+    text = invented_text(7, 2_000).encode()
+
+    def parsing(n):
+        return _parsed(iter([pa.record_batch([["en"] * n, [text] * n], ["lang", "text"])]), 5)
+
+    def counting(n):
+        columns = [["en"] * n, [text] * n, [1_000] * n, [1] * n]
+        return _counted(iter([pa.record_batch(columns, ["lang", "chunk", "n_own", "times"])]), range(1, 2), [])
+
+    few, many = 4_000_000 // len(text), 16_000_000 // len(text)
+    assert peak_memory(parsing(many)) < 1.5 * peak_memory(parsing(few))
+    assert peak_memory(counting(many)) < 1.5 * peak_memory(counting(few))
